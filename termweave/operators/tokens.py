@@ -47,3 +47,23 @@ def positioned_tokens(documents: DataFrame, stop_words, keep: list[str],
     # renumbering window per document stays small.
     w = Window.partitionBy(*keep).orderBy("_raw")
     return kept.withColumn("position", F.row_number().over(w).cast("long")).drop("_raw")
+
+
+def with_word_counts(documents: DataFrame, stop_words, key: list[str],
+                     content: str = "content") -> DataFrame:
+    """Add ``raw_words`` (before stop words) and ``words`` (after) per row.
+
+    ``key`` must identify a row; it is only used when the stop-word list is too
+    large to inline, in which case the counts are aggregated from token rows.
+    """
+    raw = F.size(F.coalesce(ascii_words(content), F.array().cast("array<string>")))
+    inline = inline_stop_words(stop_words)
+    if inline is not None:
+        kept = F.coalesce(without_stop_words(ascii_words(content), inline),
+                          F.array().cast("array<string>"))
+        return documents.withColumn("raw_words", raw.cast("long")) \
+            .withColumn("words", F.size(kept).cast("long"))
+    counts = (explode_tokens(documents, stop_words, key, content)
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("words")))
+    joined = documents.withColumn("raw_words", raw.cast("long")).join(counts, key, "left")
+    return joined.withColumn("words", F.coalesce(F.col("words"), F.lit(0)).cast("long"))

@@ -83,3 +83,85 @@ def top_n_terms_per_folder(spark: SparkSession, data_dir: str, n=10) -> DataFram
     totals = (corpus_tokens(spark, data_dir, keep=("folder",))
               .groupBy("folder", "word").agg(F.count(F.lit(1)).alias("total_frequency")))
     return R.top_n_per_group(totals, ["folder"], n)
+
+
+def search_term(spark: SparkSession, data_dir: str, term: str = "flast") -> DataFrame:
+    """Documents holding one exact term, with its count in each."""
+    from termweave.operators.search import search_term as lookup
+    return lookup(corpus_postings(spark, data_dir), term)
+
+
+def _counted_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose value is one JSON object, with raw and surviving word counts."""
+    docs = documents(spark, data_dir)
+    considered = docs.where(F.col("status").isNull() | (F.col("status") == "no_content"))
+    return TK.with_word_counts(considered, tables.stop_words(spark, data_dir),
+                               ["topic", "partition", "offset"])
+
+
+def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of corpus sizes: records, documents, words, postings, vocabulary."""
+    from termweave.operators.statistics import corpus_statistics as stats
+    docs = documents(spark, data_dir)
+    counted = TK.with_word_counts(docs, tables.stop_words(spark, data_dir),
+                                  ["topic", "partition", "offset"])
+    return stats(docs, counted, corpus_postings(spark, data_dir))
+
+
+def folder_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder: records, distinct names, word occurrences and vocabulary."""
+    from termweave.operators.statistics import folder_statistics as stats
+    counted = _counted_objects(spark, data_dir)
+    tokens = TK.explode_tokens(counted, tables.stop_words(spark, data_dir), ["folder"])
+    return stats(counted, tokens)
+
+
+def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents indexed under no word, so no search can find them."""
+    from termweave.operators.statistics import empty_documents as empty
+    return empty(_counted_objects(spark, data_dir))
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sent more than once, whose counts therefore add up."""
+    from termweave.operators.statistics import repeated_documents as repeated
+    docs = documents(spark, data_dir)
+    return repeated(docs.where(F.col("status").isNull() | (F.col("status") == "no_content")))
+
+
+def rejected_document_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of records that can yield no words, with the reason."""
+    from termweave.operators.statistics import rejected_document_records as rejected
+    return rejected(documents(spark, data_dir))
+
+
+def land_document_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document log as a typed documents table, one row per record."""
+    docs = documents(spark, data_dir)
+    return docs.select("topic", "partition", "offset", "timestamp", "key_text", "folder", "name",
+                       "content", F.col("content").isNotNull().alias("usable"))
+
+
+def large_posting_lists(spark: SparkSession, data_dir: str, fraction: float = 0.05) -> DataFrame:
+    """Words held by at least the given share of documents."""
+    from termweave.operators.statistics import large_posting_lists as large
+    return large(corpus_postings(spark, data_dir), fraction)
+
+
+def encode_index_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's posting list as a keyed JSON record of the index log."""
+    from termweave.operators.encoding import encode_index_records as encode
+    return encode(P.inverted_index(corpus_postings(spark, data_dir)))
+
+
+def encode_frequency_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's corpus total as a keyed JSON record of the totals log."""
+    from termweave.operators.encoding import encode_frequency_records as encode
+    return encode(corpus_totals(spark, data_dir))
+
+
+def oversized_index_records(spark: SparkSession, data_dir: str,
+                            limit_bytes: int = 104_857_600) -> DataFrame:
+    """Words whose encoded posting list would exceed the log's largest message."""
+    from termweave.operators.encoding import oversized_index_records as oversized
+    return oversized(corpus_postings(spark, data_dir), limit_bytes)
