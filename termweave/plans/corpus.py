@@ -165,3 +165,21 @@ def oversized_index_records(spark: SparkSession, data_dir: str,
     """Words whose encoded posting list would exceed the log's largest message."""
     from termweave.operators.encoding import oversized_index_records as oversized
     return oversized(corpus_postings(spark, data_dir), limit_bytes)
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++, about 1% error)."""
+    from termweave.operators.approximate import approx_vocabulary_size as estimate
+    return estimate(corpus_tokens(spark, data_dir, keep=()))
+
+
+def approx_top_n_terms(spark: SparkSession, data_dir: str, n=100) -> DataFrame:
+    """The N most frequent words from a small-memory mergeable summary."""
+    from termweave.operators.approximate import approx_top_n_terms as estimate
+    return estimate(corpus_tokens(spark, data_dir, keep=()), n)
+
+
+def approx_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents holding each word, as a double."""
+    from termweave.operators.approximate import approx_document_frequencies as estimate
+    return estimate(corpus_postings(spark, data_dir))
