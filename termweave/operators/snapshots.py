@@ -47,7 +47,7 @@ def json_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
-def index_entries(value: Column = F.col("value")) -> Column:
+def index_entries(value: Column) -> Column:
     """The documents array of an index value, or null when the record is invalid.
 
     Each entry: folder and name (null when absent), count (null when absent or
@@ -60,7 +60,7 @@ def index_entries(value: Column = F.col("value")) -> Column:
         json_integer(e["count"]).alias("count")))
 
 
-def total_value(value: Column = F.col("value")) -> Column:
+def total_value(value: Column) -> Column:
     """The integer total of a totals value, or null when the record is invalid."""
     parsed = _json_object(value, TOTAL_VALUE)
     return json_integer(parsed["total_frequency"])
