@@ -109,3 +109,91 @@ FROM (
     FROM docs) u
   WHERE regexp_full_match(u.word, '[a-z]+') AND u.word NOT IN (SELECT word FROM stop_words))
 """
+
+SEARCH_FLAST_SQL = CORPUS_TOKENS_CTE + """
+SELECT folder, name, "count" FROM postings WHERE word = 'flast'
+"""
+
+CORPUS_SIZES_SQL = CORPUS_TOKENS_CTE + """
+SELECT (SELECT count(*) FROM recs)::BIGINT AS records,
+       (SELECT count(*) FROM (SELECT DISTINCT folder, name FROM docs WHERE content IS NOT NULL))::BIGINT
+         AS documents,
+       (SELECT count(*) FROM (SELECT DISTINCT folder, name FROM postings))::BIGINT AS documents_with_words,
+       (SELECT count(*) FROM raw_tokens)::BIGINT AS raw_words,
+       (SELECT count(*) FROM tokens)::BIGINT AS words,
+       (SELECT count(*) FROM postings)::BIGINT AS postings,
+       (SELECT count(DISTINCT word) FROM postings)::BIGINT AS vocabulary
+"""
+
+FOLDER_SIZES_SQL = CORPUS_TOKENS_CTE + """
+, considered AS (SELECT * FROM docs WHERE obj IS NOT NULL)
+, per_record AS (
+  SELECT c.folder, c.name, count(t.word) AS w
+  FROM considered c LEFT JOIN tokens t USING (topic, "partition", "offset")
+  GROUP BY c.topic, c."partition", c."offset", c.folder, c.name)
+SELECT p.folder, count(*)::BIGINT AS records, count(DISTINCT coalesce(p.name, chr(0)))::BIGINT AS documents,
+       sum(w)::BIGINT AS words,
+       coalesce(any_value(v.vocabulary), 0)::BIGINT AS vocabulary
+FROM per_record p LEFT JOIN (
+  SELECT t.folder, count(DISTINCT t.word) AS vocabulary FROM tokens t GROUP BY t.folder
+) v ON p.folder IS NOT DISTINCT FROM v.folder
+GROUP BY p.folder
+"""
+
+EMPTY_DOCUMENTS_SQL = CORPUS_TOKENS_CTE + """
+, considered AS (SELECT * FROM docs WHERE obj IS NOT NULL)
+SELECT c.folder, c.name, count(*)::BIGINT AS records
+FROM considered c
+WHERE NOT EXISTS (SELECT 1 FROM postings p
+                  WHERE p.folder IS NOT DISTINCT FROM c.folder AND p.name IS NOT DISTINCT FROM c.name)
+GROUP BY c.folder, c.name
+"""
+
+REPEATED_DOCUMENTS_SQL = CORPUS_TOKENS_CTE + """
+SELECT folder, name, count(*)::BIGINT AS records, count(DISTINCT content)::BIGINT AS contents,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM docs WHERE obj IS NOT NULL
+GROUP BY folder, name HAVING count(*) >= 2
+"""
+
+TOTAL_RECORDS_SQL = CORPUS_TOKENS_CTE + """
+SELECT word AS key, '{"total_frequency":' || total_frequency || '}' AS value FROM totals
+"""
+
+INDEX_RECORDS_SQL = CORPUS_TOKENS_CTE + """
+SELECT word AS key,
+       replace(replace(
+         to_json({'documents': list({'folder': folder, 'name': name, 'count': "count"}
+                                     ORDER BY folder NULLS FIRST, name NULLS FIRST)})::VARCHAR,
+         '"folder":null,', ''), '"name":null,', '') AS value
+FROM postings GROUP BY word
+"""
+
+LARGE_POSTING_LISTS_SQL = CORPUS_TOKENS_CTE + """
+, d AS (SELECT count(*) AS n FROM (SELECT DISTINCT folder, name FROM postings))
+SELECT word, count(*)::BIGINT AS documents, count(*) / any_value(d.n) AS share,
+       sum("count")::BIGINT AS total_frequency
+FROM postings, d GROUP BY word HAVING count(*) >= 0.05 * any_value(d.n)
+"""
+
+ANSWERED_SEARCHES_SQL = CORPUS_TOKENS_CTE + """
+, reqs AS (SELECT DISTINCT ON (request_id) request_id, term FROM search_requests)
+SELECT r.request_id,
+       row_number() OVER (PARTITION BY r.request_id ORDER BY p.folder NULLS FIRST, p.name NULLS FIRST)::BIGINT
+         AS id, p.folder, p.name, p."count"
+FROM reqs r JOIN postings p ON p.word = r.term
+WHERE r.term IS NOT NULL AND r.term <> ''
+"""
+
+SEARCH_OUTCOMES_SQL = CORPUS_TOKENS_CTE + """
+, reqs AS (SELECT DISTINCT ON (request_id) request_id, term FROM search_requests)
+, stats AS (SELECT word, count(*) AS documents, sum("count") AS occurrences FROM postings GROUP BY word)
+SELECT r.request_id,
+       CASE WHEN r.term IS NULL OR r.term = '' THEN 'error'
+            WHEN s.word IS NOT NULL THEN 'hit' ELSE 'miss' END AS status,
+       CASE WHEN r.term IS NULL OR r.term = '' THEN NULL ELSE coalesce(s.documents, 0) END::BIGINT
+         AS documents,
+       CASE WHEN r.term IS NULL OR r.term = '' THEN NULL ELSE coalesce(s.occurrences, 0) END::BIGINT
+         AS occurrences
+FROM reqs r LEFT JOIN stats s ON s.word = r.term
+"""
