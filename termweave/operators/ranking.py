@@ -13,6 +13,7 @@ from __future__ import annotations
 import numbers
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,7 +100,10 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "rank",
     checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     n = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Range partitioning samples its input before shuffling it; keep the input
+    # so the upstream plan runs once (lost blocks are recomputed from lineage).
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     if group:
         schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
@@ -108,6 +112,7 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "rank",
         local = ranged.withColumn(
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _ID_BITS) + 1)
     local = local.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    source.unpersist()
 
     key_struct = F.struct(*[F.col(g) for g in group]) if group else F.lit(0)
     summary = (local.groupBy("_pid")

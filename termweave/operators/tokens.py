@@ -67,3 +67,22 @@ def with_word_counts(documents: DataFrame, stop_words, key: list[str],
               .groupBy(*key).agg(F.count(F.lit(1)).alias("words")))
     joined = documents.withColumn("raw_words", raw.cast("long")).join(counts, key, "left")
     return joined.withColumn("words", F.coalesce(F.col("words"), F.lit(0)).cast("long"))
+
+
+def flagged_postings(documents: DataFrame, stop_words, keep: list[str],
+                     content: str = "content") -> DataFrame:
+    """Counts per (``keep``, word) over all ASCII words, with ``stop`` marking stop words.
+
+    One tokenization feeds every statistic that needs counts both before and
+    after stop-word removal; downstream aggregates share its shuffle.
+    """
+    runs = documents.select(*keep, F.explode(word_runs(content)).alias("word"))
+    runs = runs.where(is_ascii_word(F.col("word")))
+    inline = inline_stop_words(stop_words)
+    if inline is not None:
+        stop = F.col("word").isin(inline) if inline else F.lit(False)
+        flagged = runs.withColumn("stop", stop)
+    else:
+        marks = stop_words.select("word").distinct().withColumn("stop", F.lit(True))
+        flagged = runs.join(marks, "word", "left").withColumn("stop", F.coalesce("stop", F.lit(False)))
+    return flagged.groupBy(*keep, "word", "stop").agg(F.count(F.lit(1)).alias("count"))

@@ -103,17 +103,18 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of corpus sizes: records, documents, words, postings, vocabulary."""
     from termweave.operators.statistics import corpus_statistics as stats
     docs = documents(spark, data_dir)
-    counted = TK.with_word_counts(docs, tables.stop_words(spark, data_dir),
-                                  ["topic", "partition", "offset"])
-    return stats(docs, counted, corpus_postings(spark, data_dir))
+    flagged = TK.flagged_postings(docs, tables.stop_words(spark, data_dir), ["folder", "name"])
+    return stats(docs, flagged)
 
 
 def folder_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder: records, distinct names, word occurrences and vocabulary."""
     from termweave.operators.statistics import folder_statistics as stats
-    counted = _counted_objects(spark, data_dir)
-    tokens = TK.explode_tokens(counted, tables.stop_words(spark, data_dir), ["folder"])
-    return stats(counted, tokens)
+    docs = documents(spark, data_dir)
+    considered = docs.where(F.col("status").isNull() | (F.col("status") == "no_content"))
+    tokens = TK.explode_tokens(considered, tables.stop_words(spark, data_dir), ["folder"])
+    folder_words = tokens.groupBy("folder", "word").agg(F.count(F.lit(1)).alias("count"))
+    return stats(considered, folder_words)
 
 
 def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
