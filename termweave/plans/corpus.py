@@ -136,11 +136,17 @@ def rejected_document_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected(documents(spark, data_dir))
 
 
-def land_document_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document log as a typed documents table, one row per record."""
-    docs = documents(spark, data_dir)
-    return docs.select("topic", "partition", "offset", "timestamp", "key_text", "folder", "name",
-                       "content", F.col("content").isNotNull().alias("usable"))
+def land_document_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Land the document log as a typed documents table (one row per record) and read it back.
+
+    Unusable records also go to a quarantine table; a later run lands only
+    records past each partition's last landed offset.
+    """
+    from termweave.operators.landing import land, read_landed
+    from termweave.sources import stored
+    location = location or stored.new_location(spark, "landed")
+    land(spark, tables.doc_records(spark, data_dir), location)
+    return read_landed(spark, location)
 
 
 def large_posting_lists(spark: SparkSession, data_dir: str, fraction: float = 0.05) -> DataFrame:

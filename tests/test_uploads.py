@@ -113,3 +113,36 @@ def test_sf001_uploads_match_standard_library(spark, sf001):
     want_docs, want_resp = _expected(rows)
     assert docs == want_docs
     assert resp == want_resp
+
+
+def test_fail_mode_raises_and_skip_mode_lists(spark):
+    import pytest
+    rows = [(1, 1, "ok.txt", b"fine words"), (2, 1, "bad.tar.gz", b"not gzip"),
+            (3, 2, "good.tar.gz", _tar([("r/a.txt", "file", b"alpha")]))]
+    df = spark.createDataFrame([(u, r, n, bytearray(c), None) for u, r, n, c in rows], UPLOADS)
+    with pytest.raises(U.UnreadableArchiveError):
+        U.ingest(df, "fail")
+    docs, skipped = U.ingest(df, "skip")
+    assert sorted((r.upload_id, r.name) for r in docs.collect()) == [(1, "ok.txt"), (3, "a.txt")]
+    assert [r.upload_id for r in skipped.collect()] == [2]
+
+
+def test_publish_round_trips_through_the_document_log(spark, scratch):
+    from termweave.operators.documents import parse_document_records
+    from termweave.sources.logs import read_record_log
+    rows = [(1, 1, "ok.txt", "Grüße\tand ﻿more".encode()), (2, 1, "bad.txt", b"\xff"),
+            (3, 2, "good.tar.gz", _tar([("r/s/a.txt", "file", b"alpha")])),
+            (4, 3, "broken.tar.gz", b"nope"), (5, 3, "lost.txt", b"lost")]
+    df = spark.createDataFrame([(u, r, n, bytearray(c), None) for u, r, n, c in rows], UPLOADS)
+    rejected = U.publish(df, f"{scratch}/log")
+    assert sorted((r.upload_id, r.reason) for r in rejected.collect()) == \
+        [(2, "invalid_utf8"), (4, "unreadable_archive"), (5, "request_failed")]
+    published = spark.read.parquet(f"{scratch}/log")
+    docs = published.select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        (F.col("upload_id") * 1000 + F.col("ordinal")).alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+    parsed = parse_document_records(docs).select("folder", "name", "content").collect()
+    assert sorted(tuple(r) for r in parsed) == [("N/A", "ok.txt", "Grüße\tand ﻿more"),
+                                                ("s", "a.txt", "alpha")]
