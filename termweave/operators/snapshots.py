@@ -173,3 +173,28 @@ def snapshot_consistency(index_log: DataFrame, totals_log: DataFrame) -> DataFra
                                    F.max_by("index_total", from_index).alias("index_total"))
     return snap.where(~F.col("snapshot_total").eqNullSafe(F.col("index_total"))).select(
         decode_utf8("key").alias("word"), "snapshot_total", "index_total")
+
+
+def snapshot_timeline(log: DataFrame, amount: Column) -> DataFrame:
+    """Size of the latest-value snapshot after each publish time.
+
+    ``amount`` measures a valid record (null when invalid). Columns: time,
+    words (keys with a valid record so far) and amount (sum over keys of their
+    latest record's amount). Built from per-version changes; a key's versions
+    number at most the micro-batches that published it, and the cumulative
+    sums run over distinct publish times only.
+    """
+    from pyspark.sql import Window
+    rows = (log.select("key", "timestamp", "offset", "partition", amount.alias("_a"))
+            .where(F.col("_a").isNotNull()).dropDuplicates(["key", "offset", "partition"]))
+    per_key = Window.partitionBy("key").orderBy("offset", "partition")
+    changes = rows.select(
+        "timestamp",
+        (F.col("_a") - F.coalesce(F.lag("_a").over(per_key), F.lit(0))).alias("delta"),
+        F.when(F.lag("_a").over(per_key).isNull(), 1).otherwise(0).alias("new_key"))
+    per_time = changes.groupBy("timestamp").agg(F.sum("delta").alias("delta"),
+                                                F.sum("new_key").alias("new_keys"))
+    running = Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    return per_time.select(F.col("timestamp").alias("time"),
+                           F.sum("new_keys").over(running).cast("long").alias("words"),
+                           F.sum("delta").over(running).cast("long").alias("amount"))

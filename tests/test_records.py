@@ -87,3 +87,13 @@ def test_index_snapshot_positions(spark):
     assert got == [("a", 1, None, "y", None), ("a", 2, "g", "x", 1)]
     decoded = S.decode_result_records(index).collect()
     assert len(decoded) == 3
+
+
+def test_snapshot_timeline_matches_snapshots_as_of(spark, sf001):
+    from termweave.plans import tables
+    log = tables.total_records(spark, sf001)
+    line = S.snapshot_timeline(log, S.total_value(F.col("value"))).collect()
+    for row in line[:: max(1, len(line) // 6)]:
+        snap = S.totals_snapshot(log, as_of=row.time)
+        words, total = snap.agg(F.count(F.lit(1)), F.sum("total_frequency")).collect()[0]
+        assert (row.words, row.amount) == (words, total)
