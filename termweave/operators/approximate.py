@@ -75,13 +75,14 @@ def frequent_words_summary(tokens: DataFrame, counters: int) -> DataFrame:
     """
     local = tokens.select("word").mapInArrow(_summarize(counters), SUMMARY_SCHEMA)
     merged = local.groupBy("word").agg(F.sum("estimate").cast("long").alias("estimate"))
-    kth = merged.orderBy(F.col("estimate").desc()).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("estimate").alias("m")).collect()[0]
-    if kth["n"] <= counters:
-        return merged
-    delta = int(kth["m"])
-    return merged.where(F.col("estimate") > delta) \
-        .select("word", (F.col("estimate") - F.lit(delta)).alias("estimate"))
+    # The (counters+1)-th largest estimate, as a scalar subquery over the same
+    # merged table (0 when there are no more candidates than counters).
+    kth = (merged.orderBy(F.col("estimate").desc()).limit(counters + 1)
+           .agg(F.when(F.count(F.lit(1)) > counters, F.min("estimate")).otherwise(F.lit(0))
+                .cast("long"))
+           .scalar())
+    return merged.where(F.col("estimate") > kth) \
+        .select("word", (F.col("estimate") - kth).alias("estimate"))
 
 
 def approx_top_n_terms(tokens: DataFrame, n=100, max_error: float = 0.001) -> DataFrame:
