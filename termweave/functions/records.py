@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.schemas import DOCUMENT_VALUE
@@ -29,31 +29,38 @@ def decode_utf8(raw: Column | str) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
-def document_value(value: Column | str = "value") -> Column:
-    """Parse a document record's value into ``struct(folder, name, content, status)``.
+def parse_document_value(df: DataFrame, value: str = "value", out: str = "_doc") -> DataFrame:
+    """Add ``out`` = ``struct(folder, name, content, status)`` parsed from ``value``.
 
     ``status`` is null for a usable record, else the first reason that applies:
     null value, invalid UTF-8 or JSON, a JSON value that is not an object, or an
     object whose ``content`` is absent or JSON null. Fields of another JSON type
     are read as their JSON text; a record that is not one JSON object gives
     null folder, name and content.
+
+    The JSON is parsed once per record: the parsed value is produced by its own
+    projection and the result is emitted through a one-row generator, so a
+    later filter on the fields cannot be pushed below the parse and evaluate
+    it again.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    text = utf8_text(value)
-    parsed = F.from_json(text, DOCUMENT_VALUE, {"columnNameOfCorruptRecord": "_malformed",
-                                                "mode": "PERMISSIVE"})
+    raw = F.col(value)
+    staged = df.withColumn("_text", utf8_text(raw)).withColumn(
+        "_parsed", F.from_json(F.col("_text"), DOCUMENT_VALUE,
+                               {"columnNameOfCorruptRecord": "_malformed", "mode": "PERMISSIVE"}))
+    text, parsed = F.col("_text"), F.col("_parsed")
     closed = F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
     is_object = parsed.isNotNull() & parsed["_malformed"].isNull() & closed
-    status = (F.when(value.isNull(), F.lit(NULL_VALUE))
+    status = (F.when(raw.isNull(), F.lit(NULL_VALUE))
               .when(text.isNull() | parsed.isNull(), F.lit(INVALID_JSON))
               .when(~is_object,
                     F.when(parsed["_malformed"].isNotNull() & F.try_parse_json(text).isNotNull(),
                            F.lit(NOT_OBJECT)).otherwise(F.lit(INVALID_JSON)))
               .when(parsed["content"].isNull(), F.lit(NO_CONTENT)))
-    ok = is_object
-    return F.struct(
-        F.when(ok, parsed["folder"]).alias("folder"),
-        F.when(ok, parsed["name"]).alias("name"),
-        F.when(ok, parsed["content"]).alias("content"),
-        status.alias("status"),
-    )
+    doc = F.struct(
+        F.when(is_object, parsed["folder"]).alias("folder"),
+        F.when(is_object, parsed["name"]).alias("name"),
+        F.when(is_object, parsed["content"]).alias("content"),
+        status.alias("status"))
+    keep = [c for c in df.columns]
+    row = F.struct(*[F.col(c) for c in keep], doc.alias(out))
+    return staged.select(F.inline(F.array(row)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.records import decode_utf8, document_value
+from termweave.functions.records import decode_utf8, parse_document_value
 from termweave.sources.logs import distinct_records
 
 DOCUMENT_COLUMNS = ["topic", "partition", "offset", "timestamp", "key_text",
@@ -22,9 +22,10 @@ def parse_document_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     or a single micro-batch of a replay-safe source).
     """
     records = distinct_records(log) if dedupe else log
-    doc = document_value(F.col("value"))
-    return records.select(
-        "topic", "partition", "offset", "timestamp",
-        decode_utf8("key").alias("key_text"),
-        doc["folder"].alias("folder"), doc["name"].alias("name"),
-        doc["content"].alias("content"), doc["status"].alias("status"))
+    records = records.select("topic", "partition", "offset", "timestamp",
+                             decode_utf8("key").alias("key_text"), "value")
+    parsed = parse_document_value(records)
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "key_text",
+        F.col("_doc.folder").alias("folder"), F.col("_doc.name").alias("name"),
+        F.col("_doc.content").alias("content"), F.col("_doc.status").alias("status"))

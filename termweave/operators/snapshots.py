@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termweave.functions.plan import evaluate_once
 from termweave.functions.records import decode_utf8, utf8_text
 from termweave.sources.logs import distinct_records
 
@@ -80,8 +81,8 @@ def latest_per_key(log: DataFrame) -> DataFrame:
 
 def totals_snapshot(log: DataFrame, as_of=None, with_record: bool = False) -> DataFrame:
     """Each word's latest valid total; with ``as_of``, only records at or before it."""
-    rows = log.select("key", "offset", "partition", "timestamp",
-                      total_value(F.col("value")).alias("total"))
+    rows = evaluate_once(log.select("key", "offset", "partition", "timestamp",
+                                    total_value(F.col("value")).alias("total")))
     rows = rows.where(F.col("total").isNotNull())
     if as_of is not None:
         rows = rows.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp"))
@@ -95,8 +96,8 @@ def totals_snapshot(log: DataFrame, as_of=None, with_record: bool = False) -> Da
 
 def latest_index_records(log: DataFrame) -> DataFrame:
     """Each word's latest valid index record: word, offset, partition, timestamp, documents."""
-    rows = log.select("key", "offset", "partition", "timestamp",
-                      index_entries(F.col("value")).alias("documents"))
+    rows = evaluate_once(log.select("key", "offset", "partition", "timestamp",
+                                    index_entries(F.col("value")).alias("documents")))
     rows = rows.where(F.col("documents").isNotNull())
     latest = rows.groupBy("key").agg(
         F.max_by(F.struct("offset", "partition", "timestamp", "documents"), _recency()).alias("r"))
@@ -142,8 +143,9 @@ def changed_totals_between(log: DataFrame, t1, t2) -> DataFrame:
     Both snapshots come out of one aggregation: each record competes for the
     t1 snapshot only when it is old enough, and max_by skips null orderings.
     """
-    rows = log.select("key", "offset", "partition", "timestamp",
-                      total_value(F.col("value")).alias("total")).where(F.col("total").isNotNull())
+    rows = evaluate_once(log.select("key", "offset", "partition", "timestamp",
+                                    total_value(F.col("value")).alias("total"))) \
+        .where(F.col("total").isNotNull())
     at1 = F.when(F.col("timestamp") <= F.lit(t1).cast("timestamp"), _recency())
     at2 = F.when(F.col("timestamp") <= F.lit(t2).cast("timestamp"), _recency())
     snap = rows.groupBy("key").agg(F.max_by("total", at1).alias("before"),
@@ -156,13 +158,13 @@ def snapshot_consistency(index_log: DataFrame, totals_log: DataFrame) -> DataFra
     """Words whose latest total disagrees with the sum of their latest posting list."""
     summed = F.aggregate(F.col("documents"), F.lit(0).cast("long"),
                          lambda acc, e: acc + F.coalesce(e["count"], F.lit(0).cast("long")))
-    idx = (index_log.select("key", "offset", "partition",
-                            index_entries(F.col("value")).alias("documents"))
+    idx = (evaluate_once(index_log.select("key", "offset", "partition",
+                                          index_entries(F.col("value")).alias("documents")))
            .where(F.col("documents").isNotNull())
            .select("key", "offset", "partition", summed.alias("index_total"),
                    F.lit(None).cast("long").alias("snapshot_total")))
-    tot = (totals_log.select("key", "offset", "partition",
-                             total_value(F.col("value")).alias("snapshot_total"))
+    tot = (evaluate_once(totals_log.select("key", "offset", "partition",
+                                           total_value(F.col("value")).alias("snapshot_total")))
            .where(F.col("snapshot_total").isNotNull())
            .select("key", "offset", "partition", F.lit(None).cast("long").alias("index_total"),
                    "snapshot_total"))
@@ -185,7 +187,7 @@ def snapshot_timeline(log: DataFrame, amount: Column) -> DataFrame:
     sums run over distinct publish times only.
     """
     from pyspark.sql import Window
-    rows = (log.select("key", "timestamp", "offset", "partition", amount.alias("_a"))
+    rows = (evaluate_once(log.select("key", "timestamp", "offset", "partition", amount.alias("_a")))
             .where(F.col("_a").isNotNull()).dropDuplicates(["key", "offset", "partition"]))
     per_key = Window.partitionBy("key").orderBy("offset", "partition")
     changes = rows.select(

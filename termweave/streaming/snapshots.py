@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termweave.functions.plan import evaluate_once
 from termweave.operators.snapshots import total_value
 from termweave.functions.records import decode_utf8
 
@@ -22,7 +23,8 @@ CHANGES = "changes"
 
 def start_snapshot_stream(records: DataFrame, location: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    valid = (records.select("key", "offset", "partition", total_value(F.col("value")).alias("total"))
+    valid = (evaluate_once(records.select("key", "offset", "partition",
+                                          total_value(F.col("value")).alias("total")))
              .where(F.col("total").isNotNull()))
     latest = valid.groupBy("key").agg(F.max_by(F.struct("total", "offset", "partition"),
                                                F.struct("offset", "partition")).alias("r"))

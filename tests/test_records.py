@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from termweave.functions.records import document_value
+from termweave.functions.records import parse_document_value
 from termweave.operators import snapshots as S
 from termweave.schemas import RECORD_LOG
 
@@ -22,8 +22,8 @@ def test_document_value_cases(spark):
               '{"folder":"f","name":"n"}', '{"folder":1,"name":"n","content":"x","z":2}',
               '[{"content":"a"}]', '"text"', '{"content":null}', b"\xff{}",
               '{"content":"a"} trailing', '{"content":""}', '  {"content":"a"}\n']
-    got = [tuple(r) for r in _values(spark, values).select(document_value("value").alias("d"))
-           .select("d.folder", "d.name", "d.content", "d.status").collect()]
+    parsed = parse_document_value(_values(spark, values).coalesce(1), out="d")
+    got = [tuple(r) for r in parsed.select("d.folder", "d.name", "d.content", "d.status").collect()]
     assert got == [
         ("plays", "hamlet.txt", "The King", None),
         (None, None, None, "invalid_json"),
