@@ -50,8 +50,8 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _local_numbers(keys: list[str], schema: T.StructType):
-    """Per sorted partition: 1-based position of each row inside its key group."""
+def _local_numbers(keys: list[str], schema: T.StructType, weight: str | None = None):
+    """Per sorted partition: running count (or running ``weight`` sum) inside each key group."""
 
     def number(batches):
         prev = None
@@ -73,14 +73,21 @@ def _local_numbers(keys: list[str], schema: T.StructType):
                 else:
                     same.iloc[0] = False
                 starts = (~same).cumsum()
-                local = pdf.groupby(starts.values).cumcount().to_numpy() + 1
+                if weight is None:
+                    local = pdf.groupby(starts.values).cumcount().to_numpy() + 1
+                else:
+                    local = pdf[weight].fillna(0).astype("int64").groupby(starts.values) \
+                        .cumsum().to_numpy()
                 if bool(same.iloc[0]):
                     local[starts.values == starts.iloc[0]] += run
                 prev = tuple(frame.iloc[-1])
                 run = int(local[-1])
-            else:
+            elif weight is None:
                 local = pd.RangeIndex(run + 1, run + 1 + len(pdf)).to_numpy()
                 run = int(local[-1])
+            else:
+                local = pdf[weight].fillna(0).astype("int64").cumsum().to_numpy() + run
+                run = int(local[-1])
             pdf = pdf.copy()
             pdf["_local"] = local.astype("int64")
             yield pdf
@@ -89,12 +96,15 @@ def _local_numbers(keys: list[str], schema: T.StructType):
 
 
 def number_rows(df: DataFrame, order: list[Column], out: str = "rank",
-                group: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+                group: list[str] | None = None, partitions: int | None = None,
+                weight: str | None = None) -> DataFrame:
     """Add ``out`` = 1-based row number in ``order`` (within ``group`` when given).
 
-    ``order`` must be a total order within each group. Work is spread by range
-    partitioning on (group, order), so a group holding a third of all rows is
-    still numbered by many tasks.
+    With ``weight`` (a non-negative integer column) ``out`` is instead the
+    running sum of the weights up to and including the row. ``order`` must be
+    a total order within each group. Work is spread by range partitioning on
+    (group, order), so a group holding a third of all rows is still handled by
+    many tasks.
     """
     group = list(group or [])
     checkpoint_dir(df.sparkSession)
@@ -105,9 +115,9 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "rank",
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    if group:
+    if group or weight:
         schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-        local = ranged.mapInPandas(_local_numbers(group, schema), schema)
+        local = ranged.mapInPandas(_local_numbers(group, schema, weight), schema)
     else:
         local = ranged.withColumn(
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _ID_BITS) + 1)
@@ -119,7 +129,8 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "rank",
                .agg(F.min_by(key_struct, "_mid").alias("first"),
                     F.max_by(key_struct, "_mid").alias("last"),
                     F.max_by("_local", "_mid").alias("last_run"),
-                    F.count(F.lit(1)).alias("rows"))
+                    (F.sum(F.coalesce(F.col(weight), F.lit(0))) if weight else F.count(F.lit(1)))
+                    .cast("long").alias("rows"))
                .collect())
     offsets: dict[int, tuple] = {}
     carry_key, carry = None, 0
@@ -181,3 +192,9 @@ def top_n_per_group(totals: DataFrame, group: list[str], n, word: str = "word",
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(*group, F.col("rank").cast("long").alias("rank"),
                          F.col(word).alias(term_out), total)
+
+
+def running_total(df: DataFrame, weight: str, order: list[Column], out: str,
+                  group: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over the group's rows up to this one, in ``order``."""
+    return number_rows(df, order, out, group=group, weight=weight)

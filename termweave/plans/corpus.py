@@ -190,3 +190,9 @@ def approx_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame
     """Documents holding each word, as a double."""
     from termweave.operators.approximate import approx_document_frequencies as estimate
     return estimate(corpus_postings(spark, data_dir))
+
+
+def chunked_index_records(spark: SparkSession, data_dir: str, max_bytes: int = 65_536) -> DataFrame:
+    """Every word's posting list as index-log records of at most ``max_bytes`` each."""
+    from termweave.operators.encoding import encode_index_record_chunks
+    return encode_index_record_chunks(corpus_postings(spark, data_dir), max_bytes)

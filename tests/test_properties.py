@@ -84,3 +84,20 @@ def test_numbering_matches_sorting(spark, rows, partitions):
         for i, (_, v) in enumerate(sorted(r for r in rows if r[0] == g), 1):
             want[(g, v)] = i
     assert got == want
+
+
+def test_chunks_reassemble_to_the_whole_list(spark, sf001):
+    import json
+    from termweave.plans import corpus
+    postings = corpus.corpus_postings(spark, sf001)
+    whole = {r.key: json.loads(r.value)["documents"]
+             for r in E.encode_index_records(P.inverted_index(postings)).collect()}
+    chunks = E.encode_index_record_chunks(postings, max_bytes=2048).collect()
+    assert max(len(r.value.encode()) for r in chunks) <= 2048
+    joined, last = {}, {}
+    for r in sorted(chunks, key=lambda r: (r.key, r.chunk)):
+        joined.setdefault(r.key, []).extend(json.loads(r.value)["documents"])
+        last[r.key] = r.chunk
+    assert all(r.chunks == last[r.key] + 1 for r in chunks)
+    assert joined == whole
+    assert any(r.chunks > 1 for r in chunks)
