@@ -8,4 +8,13 @@ result logs that a serving layer consumes. Every operation is a DataFrame
 transformation, usable in batch jobs and in Structured Streaming queries.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python on executors (archive expansion, the
+# numbering and forward-fill passes, the frequent-word summary) are shipped by
+# value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -146,3 +146,22 @@ def test_publish_round_trips_through_the_document_log(spark, scratch):
     parsed = parse_document_records(docs).select("folder", "name", "content").collect()
     assert sorted(tuple(r) for r in parsed) == [("N/A", "ok.txt", "Grüße\tand ﻿more"),
                                                 ("s", "a.txt", "alpha")]
+
+
+def test_executors_need_no_installed_package(tmp_path):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+from termweave.operators import uploads as U
+from termweave.schemas import UPLOADS
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = [(1, 1, "a.tar.gz", bytearray(b"not gzip"), None), (2, 1, "b.txt", bytearray(b"ok"), None)]
+print("rows", U.upload_candidates(spark.createDataFrame(rows, UPLOADS)).count())
+"""
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True,
+                         text=True, timeout=600)
+    assert "rows 2" in out.stdout, out.stderr[-2000:]
