@@ -126,6 +126,14 @@ def decode_result_records(log: DataFrame) -> DataFrame:
         F.col("e.count").alias("count"))
 
 
+def decode_total_records(log: DataFrame) -> DataFrame:
+    """Every valid totals record as a typed row, older versions included."""
+    rows = evaluate_once(distinct_records(log).select(
+        "partition", "offset", decode_utf8("key").alias("word"),
+        total_value(F.col("value")).alias("total_frequency")))
+    return rows.where(F.col("total_frequency").isNotNull())
+
+
 def read_result_log(*logs: DataFrame) -> DataFrame:
     """Distinct records of the given logs with key and value decoded, unparsed."""
     out = None

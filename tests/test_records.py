@@ -97,3 +97,10 @@ def test_snapshot_timeline_matches_snapshots_as_of(spark, sf001):
         snap = S.totals_snapshot(log, as_of=row.time)
         words, total = snap.agg(F.count(F.lit(1)), F.sum("total_frequency")).collect()[0]
         assert (row.words, row.amount) == (words, total)
+
+
+def test_decode_total_records_keeps_every_valid_version(spark):
+    log = _log(spark, [("w", '{"total_frequency":5}', 0, 0), ("w", '{"total_frequency":null}', 0, 1),
+                       ("w", '{"total_frequency":6}', 0, 2), ("w", '{"total_frequency":6}', 0, 2)])
+    got = sorted(tuple(r) for r in S.decode_total_records(log).collect())
+    assert got == [(0, 0, "w", 5), (0, 2, "w", 6)]

@@ -165,3 +165,16 @@ print("rows", U.upload_candidates(spark.createDataFrame(rows, UPLOADS)).count())
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True,
                          text=True, timeout=600)
     assert "rows 2" in out.stdout, out.stderr[-2000:]
+
+
+def test_files_in_storage_load_like_uploads(spark, tmp_path):
+    from termweave.sources.files import read_file_uploads
+    (tmp_path / "docs").mkdir()
+    (tmp_path / "docs" / "a.txt").write_bytes("Grüße from a".encode())
+    (tmp_path / "docs" / "bundle.tar.gz").write_bytes(_tar([("c/x/b.txt", "file", b"inner words")]))
+    (tmp_path / "docs" / "bad.txt").write_bytes(b"\xff")
+    ups = read_file_uploads(spark, str(tmp_path / "docs"))
+    docs, skipped = U.ingest(ups)
+    assert sorted((r.folder, r.name, r.content) for r in docs.collect()) == \
+        [("N/A", "a.txt", "Grüße from a"), ("x", "b.txt", "inner words")]
+    assert skipped.count() == 0
