@@ -197,3 +197,53 @@ SELECT r.request_id,
          AS occurrences
 FROM reqs r LEFT JOIN stats s ON s.word = r.term
 """
+
+ANSWERS_AS_OF_REQUEST_SQL = CORPUS_TOKENS_CTE + """
+, reqs AS (SELECT DISTINCT ON (request_id) request_id, term, requested_at FROM search_requests)
+, timed AS (
+  SELECT t.word, t.folder, t.name, d."timestamp", count(*) AS n
+  FROM tokens t JOIN docs d USING (topic, "partition", "offset")
+  GROUP BY ALL)
+, hits AS (
+  SELECT r.request_id, x.folder, x.name, sum(x.n)::BIGINT AS "count"
+  FROM reqs r JOIN timed x ON x.word = r.term AND x."timestamp" <= r.requested_at
+  WHERE r.term IS NOT NULL AND r.term <> ''
+  GROUP BY r.request_id, x.folder, x.name)
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY folder NULLS FIRST, name NULLS FIRST)::BIGINT
+         AS id, folder, name, "count"
+FROM hits
+"""
+
+DOCUMENT_COUNTS_AS_DOUBLE_SQL = CORPUS_TOKENS_CTE + """
+SELECT word, count(*)::DOUBLE AS documents FROM postings GROUP BY word
+"""
+
+REJECTION_REASONS_SQL = r"""
+WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM doc_records
+), t AS (
+  SELECT *, try(decode(value)) AS txt FROM recs
+)
+SELECT topic, "partition", "offset", "timestamp", try(decode(key)) AS key,
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN txt IS NULL OR NOT json_valid(txt) THEN 'invalid_json'
+            WHEN json_type(txt) <> 'OBJECT' THEN 'not_object'
+            ELSE 'no_content' END AS reason
+FROM t
+WHERE value IS NULL OR txt IS NULL OR NOT json_valid(txt) OR json_type(txt) <> 'OBJECT'
+   OR json_extract_string(txt, '$.content') IS NULL
+"""
+
+LANDED_DOCUMENTS_SQL = CORPUS_TOKENS_CTE + """
+SELECT d.topic, d."partition", d."offset", d."timestamp", try(decode(r.key)) AS key_text,
+       d.folder, d.name, d.content, d.content IS NOT NULL AS usable
+FROM docs d JOIN recs r USING (topic, "partition", "offset")
+"""
+
+NORMALIZED_TEXT_SQL = CORPUS_TOKENS_CTE + r"""
+SELECT topic, "partition", "offset",
+       lower(replace(regexp_replace(content, '[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]+', ' ', 'g'),
+                     chr(304), 'i' || chr(775))) AS text
+FROM docs
+"""

@@ -72,3 +72,42 @@ UNION ALL
 SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(key) AS key, try(decode(value)) AS value
 FROM total_records
 """
+
+FLAST_RESULT_ROWS_SQL = _INDEX_CTE + """
+, latest AS (
+  SELECT word, "offset", "partition" FROM (
+    SELECT *, row_number() OVER (PARTITION BY word ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM valid WHERE word = 'flast') WHERE rn = 1)
+SELECT row_number() OVER (ORDER BY t.folder NULLS FIRST, t.name NULLS FIRST, t."count" NULLS FIRST)::BIGINT
+         AS id, t.folder, t.name, t."count"
+FROM typed t JOIN latest l USING (word, "offset", "partition")
+"""
+
+TOTALS_AT_LOG_END_SQL = _TOTALS_CTE + """
+SELECT word, total AS total_frequency, "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM valid) WHERE rn = 1
+"""
+
+INCONSISTENT_SNAPSHOTS_SQL = _INDEX_CTE + """
+, idx AS (
+  SELECT v.word, (SELECT coalesce(sum(t."count"), 0) FROM typed t
+                  WHERE t.word = v.word AND t."offset" = v."offset" AND t."partition" = v."partition")
+         AS index_total
+  FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY "offset" DESC, "partition" DESC) AS rn
+        FROM valid) v WHERE rn = 1)
+, trecs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM total_records)
+, tparsed AS (SELECT decode(key) AS word, "offset", "partition", try(decode(value)) AS t FROM trecs)
+, tvalid AS (
+  SELECT word, "offset", "partition", json_extract(t, '$.total_frequency')::BIGINT AS total
+  FROM tparsed
+  WHERE json_valid(t) AND json_type(t) = 'OBJECT'
+    AND json_type(t, '$.total_frequency') IN ('BIGINT', 'UBIGINT'))
+, tot AS (
+  SELECT word, total AS snapshot_total FROM (
+    SELECT *, row_number() OVER (PARTITION BY word ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM tvalid) WHERE rn = 1)
+SELECT coalesce(tot.word, idx.word) AS word, tot.snapshot_total, idx.index_total::BIGINT AS index_total
+FROM tot FULL OUTER JOIN idx ON tot.word = idx.word
+WHERE tot.snapshot_total IS DISTINCT FROM idx.index_total
+"""
