@@ -247,3 +247,45 @@ SELECT topic, "partition", "offset",
                      chr(304), 'i' || chr(775))) AS text
 FROM docs
 """
+
+WORD_TOTALS_AND_DOCUMENTS_SQL = CORPUS_TOKENS_CTE + """
+SELECT word, sum("count")::BIGINT AS total_frequency, count(*)::BIGINT AS documents
+FROM postings GROUP BY word
+"""
+
+
+def _topn_requests_cte() -> str:
+    """Distinct top-N requests with validity and value of n (Unicode digits, by rule)."""
+    from termweave.functions.numbers import _DIGITS_FROM, _DIGITS_TO
+    src = _DIGITS_FROM.replace("'", "''")
+    dst = _DIGITS_TO
+    return CORPUS_TOKENS_CTE + rf"""
+, reqs AS (SELECT DISTINCT ON (request_id) request_id, n FROM topn_requests)
+, nparsed AS (
+  SELECT request_id, coalesce(regexp_full_match(n, '\p{{Nd}}+'), false) AS valid,
+         regexp_replace(translate(n, '{src}', '{dst}'), '^0+(.)', '\1') AS digits
+  FROM reqs)
+, sized AS (
+  SELECT request_id, valid,
+         CASE WHEN valid AND length(digits) <= 38 THEN CAST(digits AS DECIMAL(38,0)) END AS n_value
+  FROM nparsed)
+, v AS (SELECT count(*) AS vocabulary FROM totals)
+"""
+
+
+def topn_request_outcomes_sql() -> str:
+    return _topn_requests_cte() + """
+SELECT request_id, valid, n_value,
+       CASE WHEN valid THEN least(coalesce(n_value, v.vocabulary), v.vocabulary) END::BIGINT AS rows
+FROM sized, v
+"""
+
+
+def answered_topn_requests_sql() -> str:
+    return _topn_requests_cte() + """
+, ranked AS (
+  SELECT row_number() OVER (ORDER BY total_frequency DESC, word) AS rank, word, total_frequency
+  FROM totals)
+SELECT s.request_id, r.rank::BIGINT AS rank, r.word AS term, r.total_frequency
+FROM sized s JOIN ranked r ON s.valid AND (s.n_value IS NULL OR r.rank <= s.n_value)
+"""
