@@ -30,10 +30,12 @@ def inline_stop_words(stop_words: DataFrame | list[str] | None) -> list[str] | N
         return []
     if isinstance(stop_words, (list, tuple, set, frozenset)):
         return sorted(set(stop_words))
-    bounded = stop_words.select("word").distinct().limit(MAX_INLINE_STOP_WORDS + 1).collect()
+    # A limited scan, no shuffle: more rows than the bound (repeats included)
+    # send the list to the join path.
+    bounded = stop_words.select("word").limit(MAX_INLINE_STOP_WORDS + 1).collect()
     if len(bounded) > MAX_INLINE_STOP_WORDS:
         return None
-    return sorted(r.word for r in bounded)
+    return sorted({r.word for r in bounded if r.word is not None})
 
 
 def drop_stop_word_rows(tokens: DataFrame, stop_words: DataFrame | list[str] | None,
