@@ -111,7 +111,6 @@ def as_of_by_key(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
     per partition. ``values[0]`` must be non-null on every right row.
     """
     from pyspark import StorageLevel
-    from pyspark.sql import types as T
     from termweave.session import checkpoint_dir
 
     checkpoint_dir(left.sparkSession)

@@ -13,7 +13,6 @@ from termweave.operators import postings as P
 from termweave.operators import snapshots as S
 from termweave.operators import tokens as TK
 from termweave.operators.ranking import number_rows
-from termweave.schemas import RECORD_LOG
 
 STOP = ["the", "a", "of"]
 PIECES = ["the", "King", "storm", "café", "r2d2", "x²", "well-known", "a", "ghost's", "😀", "\t",

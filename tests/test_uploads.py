@@ -129,7 +129,6 @@ def test_fail_mode_raises_and_skip_mode_lists(spark):
 
 def test_publish_round_trips_through_the_document_log(spark, scratch):
     from termweave.operators.documents import parse_document_records
-    from termweave.sources.logs import read_record_log
     rows = [(1, 1, "ok.txt", "Grüße\tand ﻿more".encode()), (2, 1, "bad.txt", b"\xff"),
             (3, 2, "good.tar.gz", _tar([("r/s/a.txt", "file", b"alpha")])),
             (4, 3, "broken.tar.gz", b"nope"), (5, 3, "lost.txt", b"lost")]
