@@ -8,6 +8,7 @@ import tarfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators import uploads as U
@@ -32,6 +33,38 @@ def _tar(entries) -> bytes:
     return buf.getvalue()
 
 
+def _expected_rejections(rows):
+    """(upload_id, ordinal, member, request_id, reason) rows, read with the standard library."""
+    by_request = {}
+    for upload_id, request_id, name, content in rows:
+        by_request.setdefault(request_id, []).append((upload_id, name, content))
+    out = Counter()
+    for request_id, files in by_request.items():
+        opened = {}
+        for upload_id, name, content in files:
+            if name.endswith(".tar.gz"):
+                try:
+                    with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+                        opened[upload_id] = [(m.name, tar.extractfile(m).read()) for m in tar if m.isfile()]
+                except Exception:
+                    opened[upload_id] = None
+        if any(v is None for v in opened.values()):
+            for upload_id, name, content in files:
+                bad = name.endswith(".tar.gz") and opened[upload_id] is None
+                out[(upload_id, None, None, request_id,
+                     "unreadable_archive" if bad else "request_failed")] += 1
+            continue
+        for upload_id, name, content in files:
+            items = [(i, path, data) for i, (path, data) in enumerate(opened[upload_id])] \
+                if name.endswith(".tar.gz") else [(None, None, content)]
+            for ordinal, member, data in items:
+                try:
+                    data.decode("utf-8")
+                except UnicodeDecodeError:
+                    out[(upload_id, ordinal, member, request_id, "invalid_utf8")] += 1
+    return out
+
+
 def _expected(rows):
     """Accepted documents and per-request outcomes, read with the standard library."""
     by_request = {}
@@ -91,7 +124,8 @@ def test_made_up_archives(spark):
     only_dirs = _tar([("d", "dir", b""), ("d/l", "link", b"")])
     rows = [(1, 1, "bundle.tar.gz", good), (2, 1, "plain.txt", b"\xef\xbb\xbfhello"),
             (3, 2, "dot.tar.gz", dot), (4, 2, "fork.tar.gz", fork), (5, 3, "broken.tar.gz", b"not gzip"),
-            (6, 3, "kept-out.txt", b"fine"), (7, 4, "cut.tar.gz", good[: len(good) // 2]),
+            (6, 3, "kept-out.txt", b"fine"), (14, 3, "dirs.tar.gz", only_dirs),
+            (7, 4, "cut.tar.gz", good[: len(good) // 2]),
             (8, 5, "a.tgz", good), (9, 5, "A.TAR.GZ", good), (10, 5, "only_dirs.tar.gz", only_dirs),
             (11, 6, "_x.txt", b""), (12, 6, "bad.csv", b"\xc0\x80"), (13, 6, "s.txt", b"\xed\xa0\x80")]
     docs, resp, cands = _run(spark, rows)
@@ -101,18 +135,24 @@ def test_made_up_archives(spark):
     paths = {(r.ordinal, r.folder, r.name) for r in cands.where(F.col("upload_id") == 1).collect()}
     assert (2, "plays", "b.txt") in paths and (4, "N/A", "top.txt") in paths
     assert (3, "other", "c.txt") in paths
-    rejected = Counter((r.upload_id, r.reason) for r in U.rejected_uploads(cands).collect())
-    assert rejected[(5, "unreadable_archive")] == 1 and rejected[(6, "request_failed")] == 1
-    assert rejected[(7, "unreadable_archive")] == 1
+    df = spark.createDataFrame([(u, r, n, bytearray(c), None) for u, r, n, c in rows], UPLOADS)
+    rejected = Counter(tuple(r) for r in U.rejected_uploads(df, cands).collect())
+    assert rejected == _expected_rejections(rows)
+    assert rejected[(14, None, None, 3, "request_failed")] == 1
 
 
-def test_sf001_uploads_match_standard_library(spark, sf001):
-    table = pq.read_table(os.path.join(sf001, "uploads.parquet")).to_pylist()
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_uploads_match_standard_library(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    table = pq.read_table(os.path.join(data_dir, "uploads.parquet")).to_pylist()
     rows = [(r["upload_id"], r["request_id"], r["file_name"], r["content"]) for r in table]
-    docs, resp, _ = _run(spark, rows)
+    docs, resp, cands = _run(spark, rows)
     want_docs, want_resp = _expected(rows)
     assert docs == want_docs
     assert resp == want_resp
+    df = spark.createDataFrame([(u, r, n, bytearray(c), None) for u, r, n, c in rows], UPLOADS)
+    assert Counter(tuple(r) for r in U.rejected_uploads(df, cands).collect()) == \
+        _expected_rejections(rows)
 
 
 def test_fail_mode_raises_and_skip_mode_lists(spark):
