@@ -217,3 +217,64 @@ def test_files_in_storage_load_like_uploads(spark, tmp_path):
     assert sorted((r.folder, r.name, r.content) for r in docs.collect()) == \
         [("N/A", "a.txt", "Grüße from a"), ("x", "b.txt", "inner words")]
     assert skipped.count() == 0
+
+
+def _members(rows):
+    """Per readable archive upload: (upload_id, ordinal, root, member, bytes)."""
+    out = []
+    for upload_id, request_id, name, content in rows:
+        if not name.endswith(".tar.gz"):
+            continue
+        try:
+            with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+                members = [(m.name, tar.extractfile(m).read()) for m in tar if m.isfile()]
+        except Exception:
+            continue
+        root = members[0][0].split("/")[0] if members else None
+        out += [(upload_id, i, root, path, data) for i, (path, data) in enumerate(members)]
+    return out
+
+
+def test_archive_outputs_match_standard_library(spark, sf001, scratch):
+    import re
+    from termweave.operators import stored_index as SI
+    from termweave.plans import maintenance, uploads as jobs
+    from termweave.plans import tables
+    table = pq.read_table(os.path.join(sf001, "uploads.parquet")).to_pylist()
+    rows = [(r["upload_id"], r["request_id"], r["file_name"], r["content"]) for r in table]
+    members = _members(rows)
+    got = Counter((r.upload_id, r.ordinal, r.root, r.member, bytes(r.bytes))
+                  for r in jobs.expand_archives(spark, sf001).collect())
+    assert got == Counter(members)
+    paths = Counter(tuple(r) for r in jobs.derive_document_paths(spark, sf001).collect())
+    want = Counter()
+    for u, o, root, m, _ in members:
+        rel = m[len(root) + 1:] if m.startswith(root + "/") else m
+        parts = rel.split("/")
+        want[(u, o, parts[-2] if len(parts) >= 2 else "N/A", parts[-1])] += 1
+    assert paths == want
+    decoded = Counter(tuple(r) for r in jobs.decode_documents(spark, sf001).collect())
+    want = Counter()
+    for u, _, name, content in rows:
+        if not name.endswith(".tar.gz"):
+            try:
+                want[(u, 0, content.decode("utf-8"))] += 1
+            except UnicodeDecodeError:
+                pass
+    for u, o, _, _, data in members:
+        try:
+            want[(u, o, data.decode("utf-8"))] += 1
+        except UnicodeDecodeError:
+            pass
+    assert decoded == want
+    # Stored postings of the accepted documents, tokenized by the documented rule.
+    docs, _ = _expected(rows)
+    stops = {r.word for r in tables.stop_words(spark, sf001).collect()}
+    counts = Counter()
+    for (_, _, folder, name, text), n in docs.items():
+        for run in re.findall(r"\w+", text.lower()):
+            if re.fullmatch(r"[a-z]+", run) and run not in stops:
+                counts[(run, folder, name)] += n
+    stored = maintenance.index_uploads(spark, sf001, location=f"{scratch}/idx")
+    assert {(r.word, r.folder, r.name): r["count"] for r in stored.collect()} == dict(counts)
+    assert SI.read_postings(spark, f"{scratch}/idx").count() == len(counts)
