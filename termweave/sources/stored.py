@@ -81,3 +81,77 @@ def exists(spark: SparkSession, path: str) -> bool:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, under the session's shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/termweave-{name}-{uuid.uuid4().hex}"
+
+
+def _marker_path(folder: str, name) -> str:
+    return f"{folder}/_commits/{name}"
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, jvm = _fs(spark, path)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(path))
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def _create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a marker file; False when it already exists (someone committed first)."""
+    fs, jvm = _fs(spark, path)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(target):
+        return False
+    try:
+        stream = fs.create(target, False)
+    except Exception:
+        return False
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    return True
+
+
+def write_once(spark: SparkSession, df: DataFrame, folder: str, name, column: str) -> str:
+    """Commit ``df`` as part ``name`` of ``folder`` unless that part is already committed.
+
+    The rows go to a fresh ``<column>=<name>/attempt=<uuid>`` folder, which
+    becomes visible when the part's marker is created; a replay of the same
+    part finds the marker and writes nothing. Nothing is ever overwritten or
+    removed. Returns the committed folder.
+    """
+    marker = _marker_path(folder, name)
+    if exists(spark, marker):
+        # Still run the input: a stateful micro-batch must process every
+        # partition before its state can commit.
+        df.write.format("noop").mode("overwrite").save()
+        return _read_text(spark, marker)
+    attempt = f"{folder}/{column}={name}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    if _create_marker(spark, marker, attempt):
+        return attempt
+    return _read_text(spark, marker)
+
+
+def committed_parts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Committed part name -> folder, for a folder written with ``write_once``."""
+    fs, jvm = _fs(spark, folder)
+    commits = jvm.org.apache.hadoop.fs.Path(f"{folder}/_commits")
+    if not fs.exists(commits):
+        return {}
+    return {s.getPath().getName(): _read_text(spark, s.getPath().toString())
+            for s in fs.listStatus(commits) if not s.getPath().getName().startswith(".")}
+
+
+def read_committed(spark: SparkSession, folder: str, schema=None, parts=None) -> DataFrame:
+    """Rows of the committed parts (all, or the named ones), with the part column."""
+    committed = committed_parts(spark, folder)
+    if parts is not None:
+        wanted = {str(p) for p in parts}
+        committed = {k: v for k, v in committed.items() if k in wanted}
+    if not committed:
+        raise FileNotFoundError(f"nothing committed under {folder}")
+    reader = spark.read.option("basePath", folder)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*sorted(committed.values())).drop("attempt")

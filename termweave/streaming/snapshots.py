@@ -4,8 +4,8 @@ The snapshot is a streaming aggregation keyed by word whose state holds each
 word's newest valid record (highest offset, ties to the higher partition), so
 an older record never overwrites a newer one whatever order records arrive
 in. Each micro-batch upserts the words it changed into a change table keyed by
-batch id (rewritten on replay); the current snapshot is the newest change per
-word, and ``compact`` folds the changes into one committed table.
+batch id (committed once; a replay writes nothing); the current snapshot is
+the newest change per word.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termweave.functions.plan import evaluate_once
 from termweave.operators.snapshots import total_value
 from termweave.functions.records import decode_utf8
+from termweave.sources import stored
 
 CHANGES = "changes"
 
@@ -30,10 +31,11 @@ def start_snapshot_stream(records: DataFrame, location: str, checkpoint: str,
                                                F.struct("offset", "partition")).alias("r"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(decode_utf8("key").alias("word"),
-                     F.col("r.total").alias("total_frequency"),
-                     F.col("r.offset").alias("offset"), F.col("r.partition").alias("partition")) \
-            .write.mode("overwrite").parquet(f"{location}/{CHANGES}/batch_id={batch_id}")
+        changes = batch.select(decode_utf8("key").alias("word"),
+                               F.col("r.total").alias("total_frequency"),
+                               F.col("r.offset").alias("offset"),
+                               F.col("r.partition").alias("partition"))
+        stored.write_once(batch.sparkSession, changes, f"{location}/{CHANGES}", batch_id, "batch_id")
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -44,7 +46,7 @@ def start_snapshot_stream(records: DataFrame, location: str, checkpoint: str,
 
 def current_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """Each word's total from its newest change."""
-    changes = spark.read.parquet(f"{location}/{CHANGES}")
+    changes = stored.read_committed(spark, f"{location}/{CHANGES}")
     newest = changes.groupBy("word").agg(
         F.max_by("total_frequency", F.struct("offset", "partition")).alias("total_frequency"))
     return newest.select("word", F.col("total_frequency").cast("long").alias("total_frequency"))

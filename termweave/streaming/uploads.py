@@ -1,9 +1,9 @@
 """Uploads published to the document log as they arrive.
 
 Each micro-batch expands archives, decodes text and appends one keyed JSON
-record per accepted document to the log (a Kafka topic, or a record table
-whose folder per batch id is rewritten on replay, so every upload is published
-once across restarts). Requests holding an unreadable archive publish nothing
+record per accepted document to the log (a record table whose part per batch
+id is committed once, so every upload is published once across restarts, and
+optionally a Kafka topic). Requests holding an unreadable archive publish nothing
 and are listed in a side table. A request's files must arrive in the same
 micro-batch, as the upload endpoint writes one input file per request.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.operators import uploads as U
+from termweave.sources import stored
 from termweave.schemas import DOCUMENTS
 
 LOG = "doc_log"
@@ -25,14 +26,18 @@ def start_upload_stream(uploads: DataFrame, location: str, checkpoint: str,
                         trigger: dict | None = None, kafka_options: dict | None = None
                         ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if str(batch_id) in stored.committed_parts(spark, f"{location}/{LOG}"):
+            batch.write.format("noop").mode("overwrite").save()
+            return
         candidates = U.upload_candidates(batch)
-        docs = U.accepted_documents(candidates)
-        records = U.document_records(docs)
+        records = U.document_records(U.accepted_documents(candidates))
+        stored.write_once(spark, candidates.where(F.col("failed")).select("request_id").distinct(),
+                          f"{location}/{REJECTED}", batch_id, "batch_id")
+        written = stored.write_once(spark, records, f"{location}/{LOG}", batch_id, "batch_id")
         if kafka_options:
-            records.select("key", "value").write.format("kafka").options(**kafka_options).save()
-        records.write.mode("overwrite").parquet(f"{location}/{LOG}/batch_id={batch_id}")
-        candidates.where(F.col("failed")).select("request_id").distinct() \
-            .write.mode("overwrite").parquet(f"{location}/{REJECTED}/batch_id={batch_id}")
+            spark.read.parquet(written).select("key", "value").write.format("kafka") \
+                .options(**kafka_options).save()
 
     writer = uploads.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:
@@ -42,7 +47,7 @@ def start_upload_stream(uploads: DataFrame, location: str, checkpoint: str,
 
 def published_documents(spark: SparkSession, location: str) -> DataFrame:
     """The published records parsed back: upload_id, ordinal, folder, name, content."""
-    records = spark.read.parquet(f"{location}/{LOG}")
+    records = stored.read_committed(spark, f"{location}/{LOG}")
     doc = F.from_json("value", DOCUMENTS)
     return records.select("upload_id", "ordinal", doc["folder"].alias("folder"),
                           doc["name"].alias("name"), doc["content"].alias("content"))
