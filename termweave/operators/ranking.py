@@ -25,6 +25,7 @@ from termweave.session import checkpoint_dir
 # (TakeOrderedAndProject); larger N use the distributed ranking.
 MAX_TAKE_ORDERED = 100_000
 _ID_BITS = 33  # monotonically_increasing_id keeps the row index in 33 low bits
+_MAX_RANK = 2 ** 63 - 1  # ranks are longs; any larger N asks for every row
 
 
 def validate_n(n) -> int:
@@ -174,7 +175,7 @@ def top_n(totals: DataFrame, n, word: str = "word", total: str = "total_frequenc
     N = 0 gives no rows and N above the vocabulary gives all of it. Small N is
     planned as a bounded top-k, so only N rows per task are ever kept.
     """
-    n = validate_n(n)
+    n = min(validate_n(n), _MAX_RANK)
     order = [F.col(total).desc(), F.col(word).asc()]
     if n <= MAX_TAKE_ORDERED:
         top = totals.orderBy(*order).limit(n)
@@ -187,7 +188,7 @@ def top_n(totals: DataFrame, n, word: str = "word", total: str = "total_frequenc
 def top_n_per_group(totals: DataFrame, group: list[str], n, word: str = "word",
                     total: str = "total_frequency", term_out: str = "term") -> DataFrame:
     """First N words of each group; a per-task group limit runs before the shuffle."""
-    n = validate_n(n)
+    n = min(validate_n(n), _MAX_RANK)
     w = Window.partitionBy(*group).orderBy(F.col(total).desc(), F.col(word).asc())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(*group, F.col("rank").cast("long").alias("rank"),
