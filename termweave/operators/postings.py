@@ -35,15 +35,49 @@ def document_frequencies(postings: DataFrame) -> DataFrame:
         F.sum("count").cast("long").alias("total_frequency"))
 
 
-def inverted_index(postings: DataFrame) -> DataFrame:
+# Posting lists longer than this are assembled from pre-sorted chunks.
+HOT_LIST_ENTRIES = 1_000_000
+# Entries per chunk of a hot list.
+CHUNK_ENTRIES = 100_000
+# Hot words are passed as an in-list up to this many, else joined.
+MAX_INLINE_HOT_WORDS = 100_000
+
+
+def inverted_index(postings: DataFrame, hot_entries: int = HOT_LIST_ENTRIES,
+                   chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
     """One row per word with its posting list, ordered by folder then name.
 
-    The nested list of a frequent word grows with the corpus; the flat
-    postings stay the stored and served form, and lists are nested only for
-    publishing (see ``large_posting_lists`` for the words where that costs).
+    A word with more than ``hot_entries`` postings is not sorted by one task:
+    its entries are numbered with the distributed numbering, sorted in chunks
+    of ``chunk_entries`` in parallel, and the chunks are concatenated in order,
+    so only the output row itself is assembled in one place. The flat
+    postings stay the stored and served form; ``chunked_index_records``
+    publishes long lists without building one row per word.
     """
+    from termweave.operators.ranking import number_rows
     entry = F.struct("folder", "name", "count")
-    return postings.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("documents"))
+    sizes = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    hot = sizes.where(F.col("n") > F.lit(int(hot_entries))).select("word")
+    found = hot.limit(MAX_INLINE_HOT_WORDS + 1).collect()
+    if not found:
+        return postings.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("documents"))
+    if len(found) <= MAX_INLINE_HOT_WORDS:
+        words = [r.word for r in found]
+        is_hot = F.col("word").isin(words)
+        hot_rows, cold_rows = postings.where(is_hot), postings.where(~is_hot)
+    else:
+        hot_rows = postings.join(hot, "word", "left_semi")
+        cold_rows = postings.join(hot, "word", "left_anti")
+    cold_index = cold_rows.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("documents"))
+    order = [F.col("folder").asc_nulls_first(), F.col("name").asc_nulls_first()]
+    numbered = number_rows(hot_rows, order, "_i", group=["word"])
+    chunks = (numbered.withColumn("_c", F.floor((F.col("_i") - 1) / F.lit(int(chunk_entries))))
+              .groupBy("word", "_c").agg(F.sort_array(F.collect_list(entry)).alias("_part")))
+    hot_index = (chunks.groupBy("word")
+                 .agg(F.sort_array(F.collect_list(F.struct("_c", "_part"))).alias("_parts"))
+                 .select("word", F.flatten(F.transform("_parts", lambda p: p["_part"]))
+                         .alias("documents")))
+    return cold_index.unionByName(hot_index)
 
 
 def folder_term_frequencies(tokens: DataFrame) -> DataFrame:

@@ -100,3 +100,14 @@ def test_chunks_reassemble_to_the_whole_list(spark, sf001):
     assert all(r.chunks == last[r.key] + 1 for r in chunks)
     assert joined == whole
     assert any(r.chunks > 1 for r in chunks)
+
+
+def test_hot_lists_are_assembled_from_chunks(spark, sf001):
+    from termweave.plans import corpus
+    postings = corpus.corpus_postings(spark, sf001)
+    plain = {r.word: [tuple(e) for e in r.documents]
+             for r in P.inverted_index(postings, hot_entries=10 ** 12).collect()}
+    chunked = {r.word: [tuple(e) for e in r.documents]
+               for r in P.inverted_index(postings, hot_entries=50, chunk_entries=7).collect()}
+    assert chunked == plain
+    assert max(len(v) for v in plain.values()) > 50
