@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,41 @@ def test_decode_total_records_keeps_every_valid_version(spark):
                        ("w", '{"total_frequency":6}', 0, 2), ("w", '{"total_frequency":6}', 0, 2)])
     got = sorted(tuple(r) for r in S.decode_total_records(log).collect())
     assert got == [(0, 0, "w", 5), (0, 2, "w", 6)]
+
+
+def _nulls_first(row):
+    return tuple((x is not None, x if x is not None else "") for x in row)
+
+
+def test_live_search_answers_match_a_plain_reading(spark, sf001):
+    import json
+    import os
+
+    import pyarrow.parquet as pq
+
+    from termweave.plans import requests as jobs
+    index = pq.read_table(os.path.join(sf001, "index_records.parquet")).to_pylist()
+    reqs = pq.read_table(os.path.join(sf001, "search_requests.parquet")).to_pylist()
+    valid = {}
+    for r in index:
+        try:
+            obj = json.loads(r["value"].decode("utf-8")) if r["value"] is not None else None
+        except (UnicodeDecodeError, json.JSONDecodeError):
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("documents"), list):
+            valid.setdefault(r["key"].decode("utf-8"), []).append(
+                (r["offset"], r["partition"], r["timestamp"], obj["documents"]))
+    seen_ids, want = set(), Counter()
+    for q in reqs:
+        if q["request_id"] in seen_ids or not q["term"]:
+            continue
+        seen_ids.add(q["request_id"])
+        cands = [v for v in valid.get(q["term"], []) if v[2] <= q["requested_at"]]
+        if not cands:
+            continue
+        docs = max(cands, key=lambda v: (v[0], v[1]))[3]
+        rows = [(e.get("folder"), e.get("name"), e.get("count")) for e in docs]
+        for i, (f, n, c) in enumerate(sorted(rows, key=_nulls_first), 1):
+            want[(q["request_id"], i, f, n, c)] += 1
+    got = Counter(tuple(r) for r in jobs.live_search_answers(spark, sf001).collect())
+    assert got == want
