@@ -278,3 +278,17 @@ def test_archive_outputs_match_standard_library(spark, sf001, scratch):
     stored = maintenance.index_uploads(spark, sf001, location=f"{scratch}/idx")
     assert {(r.word, r.folder, r.name): r["count"] for r in stored.collect()} == dict(counts)
     assert SI.read_postings(spark, f"{scratch}/idx").count() == len(counts)
+
+
+def test_build_index_from_storage_adds_up(spark, tmp_path):
+    from termweave.plans.maintenance import build_index
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_bytes(b"storm king storm")
+    (tmp_path / "in" / "b.tar.gz").write_bytes(_tar([("r/plays/c.txt", "file", b"king")]))
+    lists, totals, docs = build_index(spark, str(tmp_path / "in"), ["the"], str(tmp_path / "idx"))
+    assert {r.word: r.total_frequency for r in totals.collect()} == {"storm": 2, "king": 2}
+    assert docs.count() == 2
+    lists, totals, _ = build_index(spark, str(tmp_path / "in"), ["the"], str(tmp_path / "idx"))
+    assert {r.word: r.total_frequency for r in totals.collect()} == {"storm": 4, "king": 4}
+    king = [tuple(e) for e in lists.where(F.col("word") == "king").collect()[0].documents]
+    assert king == [("N/A", "a.txt", 2), ("plays", "c.txt", 2)]
