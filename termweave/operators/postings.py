@@ -55,6 +55,10 @@ def inverted_index(postings: DataFrame, hot_entries: int = HOT_LIST_ENTRIES,
     publishes long lists without building one row per word.
     """
     from termweave.operators.ranking import number_rows
+    from termweave.session import checkpoint_dir
+    checkpoint_dir(postings.sparkSession)
+    # Materialized once: the list sizes are measured and the lists built from it.
+    postings = postings.checkpoint(eager=True)
     entry = F.struct("folder", "name", "count")
     sizes = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     hot = sizes.where(F.col("n") > F.lit(int(hot_entries))).select("word")
