@@ -143,3 +143,36 @@ def test_live_search_answers_match_a_plain_reading(spark, sf001):
             want[(q["request_id"], i, f, n, c)] += 1
     got = Counter(tuple(r) for r in jobs.live_search_answers(spark, sf001).collect())
     assert got == want
+
+
+def test_topn_answers_come_from_the_latest_earlier_commit(spark):
+    from termweave.operators.requests import answer_topn_from_commits
+    t = dt.datetime(2026, 2, 1)
+    # Made-up commits of a top-2 table and made-up requests around them.
+    top = spark.createDataFrame(
+        [(0, 1, "a", 3), (0, 2, "b", 1), (1, 1, "b", 5), (1, 2, "a", 3)],
+        "batch_id int, rank long, term string, total_frequency long")
+    commits = spark.createDataFrame([(0, t + dt.timedelta(hours=1)), (1, t + dt.timedelta(hours=3))],
+                                    "batch_id int, commit_time timestamp")
+    requests = spark.createDataFrame(
+        [(1, "1", t), (2, "2", t + dt.timedelta(hours=2)), (3, "05", t + dt.timedelta(hours=4)),
+         (4, "x", t + dt.timedelta(hours=4)), (5, "0", t + dt.timedelta(hours=4)),
+         (2, "2", t + dt.timedelta(hours=2))],
+        "request_id long, n string, requested_at timestamp")
+    got = sorted(tuple(r) for r in answer_topn_from_commits(requests, top, commits).collect())
+    assert got == [(2, 1, "a", 3), (2, 2, "b", 1), (3, 1, "b", 5), (3, 2, "a", 3)]
+
+
+def test_upload_read_back_matches_snapshots_at_upload_time(spark, sf001):
+    from termweave.plans import tables
+    from termweave.plans.uploads import live_upload_response
+    index_log = tables.index_records(spark, sf001)
+    totals_log = tables.total_records(spark, sf001)
+    rows = live_upload_response(spark, sf001).collect()
+    for row in rows[:: max(1, len(rows) // 5)]:
+        tot = S.totals_snapshot(totals_log, as_of=row.uploaded_at)
+        words, total = tot.agg(F.count(F.lit(1)), F.sum("total_frequency")).collect()[0]
+        assert (row.totals_words, row.total_occurrences) == (words, total or 0)
+        idx = S.latest_index_records(index_log.where(F.col("timestamp") <= F.lit(row.uploaded_at)))
+        iw, ie = idx.agg(F.count(F.lit(1)), F.sum(F.size("documents"))).collect()[0]
+        assert (row.index_words, row.index_entries) == (iw, ie or 0)
