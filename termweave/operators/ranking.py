@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numbers
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,46 +51,53 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 
 def _local_numbers(keys: list[str], schema: T.StructType, weight: str | None = None):
-    """Per sorted partition: running count (or running ``weight`` sum) inside each key group."""
+    """Per sorted partition: running count (or running ``weight`` sum) inside each key group.
+
+    Works on Arrow batches with vectorized comparisons of neighbouring rows
+    (nulls equal to nulls) and segmented cumulative sums; a group continuing
+    from the previous batch carries its running value over.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
     def number(batches):
-        prev = None
-        run = 0
-        for pdf in batches:
-            if pdf.empty:
+        prev_key, run = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
+            if weight is None:
+                w = np.ones(n, dtype=np.int64)
+            else:
+                w = np.asarray(pc.fill_null(batch.column(weight), 0).to_numpy(zero_copy_only=False),
+                               dtype=np.int64)
+            cs = np.cumsum(w)
             if keys:
-                frame = pdf[keys]
-                shifted = frame.shift(1)
-                same = pd.Series(True, index=pdf.index)
+                same = np.ones(n, dtype=bool)
                 for k in keys:
-                    a, b = frame[k], shifted[k]
-                    same &= (a == b) | (a.isna() & b.isna())
-                if prev is not None:
-                    first = tuple(frame.iloc[0])
-                    same.iloc[0] = all((x == y) or (pd.isna(x) and pd.isna(y))
-                                       for x, y in zip(first, prev))
-                else:
-                    same.iloc[0] = False
-                starts = (~same).cumsum()
-                if weight is None:
-                    local = pdf.groupby(starts.values).cumcount().to_numpy() + 1
-                else:
-                    local = pdf[weight].fillna(0).astype("int64").groupby(starts.values) \
-                        .cumsum().to_numpy()
-                if bool(same.iloc[0]):
-                    local[starts.values == starts.iloc[0]] += run
-                prev = tuple(frame.iloc[-1])
-                run = int(local[-1])
-            elif weight is None:
-                local = pd.RangeIndex(run + 1, run + 1 + len(pdf)).to_numpy()
-                run = int(local[-1])
+                    col = batch.column(k)
+                    a, b = col.slice(1), col.slice(0, n - 1)
+                    eq = pc.fill_null(pc.equal(a, b), False)
+                    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+                    same[1:] &= np.asarray(pc.or_(eq, both_null).to_numpy(zero_copy_only=False),
+                                           dtype=bool)
+                first = tuple(batch.column(k)[0].as_py() for k in keys)
+                continues = prev_key is not None and first == prev_key
+                boundary = ~same
+                boundary[0] = True
+                gid = np.cumsum(boundary) - 1
+                before = np.concatenate(([0], cs))[np.flatnonzero(boundary)]
+                local = cs - before[gid]
+                if continues:
+                    local[gid == 0] += run
+                prev_key = tuple(batch.column(k)[n - 1].as_py() for k in keys)
             else:
-                local = pdf[weight].fillna(0).astype("int64").cumsum().to_numpy() + run
-                run = int(local[-1])
-            pdf = pdf.copy()
-            pdf["_local"] = local.astype("int64")
-            yield pdf
+                local = cs + run
+            run = int(local[-1])
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + [pa.array(local, type=pa.int64())],
+                names=batch.schema.names + ["_local"])
 
     return number
 
@@ -118,7 +124,7 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "rank",
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     if group or weight:
         schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-        local = ranged.mapInPandas(_local_numbers(group, schema, weight), schema)
+        local = ranged.mapInArrow(_local_numbers(group, schema, weight), schema)
     else:
         local = ranged.withColumn(
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _ID_BITS) + 1)
