@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.functions.records import decode_utf8
 from termweave.schemas import RECORD_LOG
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -56,13 +55,6 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_KEY)
 
 
-def decoded_records(log: DataFrame) -> DataFrame:
-    """Distinct records with key and value decoded as UTF-8 text, unparsed."""
-    return distinct_records(log).select(
-        "topic", "partition", "offset", "timestamp",
-        decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
-
-
 def write_record_log(records: DataFrame, path: str | None = None, fmt: str = "parquet",
                      options: dict[str, str] | None = None, mode: str = "append") -> None:
     """Append keyed records (``key``, ``value`` columns) to a log.

@@ -176,3 +176,16 @@ def test_upload_read_back_matches_snapshots_at_upload_time(spark, sf001):
         idx = S.latest_index_records(index_log.where(F.col("timestamp") <= F.lit(row.uploaded_at)))
         iw, ie = idx.agg(F.count(F.lit(1)), F.sum(F.size("documents"))).collect()[0]
         assert (row.index_words, row.index_entries) == (iw, ie or 0)
+
+
+def test_bad_requests_are_reported_as_errors(spark):
+    from termweave.operators.requests import search_request_errors, topn_request_errors
+    t = dt.datetime(2026, 2, 1)
+    # Made-up requests: missing and empty terms, and malformed n values.
+    searches = spark.createDataFrame([(1, None, t), (2, "", t), (3, "king", t), (1, None, t)],
+                                     "request_id long, term string, requested_at timestamp")
+    assert sorted(r.request_id for r in search_request_errors(searches).collect()) == [1, 2]
+    topn = spark.createDataFrame(
+        [(1, None, t), (2, "", t), (3, "-1", t), (4, "1.5", t), (5, "²", t), (6, "１０", t),
+         (7, "007", t), (8, " 5", t)], "request_id long, n string, requested_at timestamp")
+    assert sorted(r.request_id for r in topn_request_errors(topn).collect()) == [1, 2, 3, 4, 5, 8]
