@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators.approximate import (approx_top_n_terms, approx_vocabulary_size,
@@ -18,8 +19,9 @@ def test_vocabulary_within_five_percent(spark, sf001):
     assert approx_vocabulary_size(doubled).collect()[0][0] == estimate
 
 
-def test_top_n_bounds(spark, sf001):
-    tokens = corpus.corpus_tokens(spark, sf001, keep=()).repartition(5)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_top_n_bounds(spark, request, which):
+    tokens = corpus.corpus_tokens(spark, request.getfixturevalue(which), keep=()).repartition(5)
     exact = {r.word: r.c for r in tokens.groupBy("word").agg(F.count(F.lit(1)).alias("c")).collect()}
     total = sum(exact.values())
     n = 100
