@@ -45,3 +45,14 @@ def test_second_load_adds_to_stored_counts(spark, sf001, scratch):
     SI.merge_postings(spark, location, postings)
     doubled = SI.read_postings(spark, location).agg(F.sum("count")).collect()[0][0]
     assert doubled == 2 * postings.agg(F.sum("count")).collect()[0][0]
+
+
+def test_per_folder_top_n_limits_each_task_before_the_shuffle(spark, sf001):
+    text = plan_text(corpus.top_n_terms_per_folder(spark, sf001, 5))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_totals_combine_map_side_before_shuffling(spark, sf001):
+    text = plan_text(corpus.term_frequencies(spark, sf001))
+    assert "partial_count" in text
+    assert text.index("partial_count") > text.index("Exchange")
