@@ -101,3 +101,26 @@ def test_large_stop_list_falls_back_to_join(spark, small, monkeypatch):
     assert P.term_frequencies(tokens).where(F.col("word") == "king").collect()[0][1] == 3
     pos = TK.positioned_tokens(small, stops, ["name"]).where(F.col("name") == "lear.txt")
     assert [r.word for r in pos.orderBy("position").collect()] == ["king", "storm", "storm", "fool"]
+
+
+@pytest.mark.parametrize("n", [-1, 1.5, None, "ten"])
+def test_jobs_reject_invalid_n(spark, sf001, n):
+    from termweave.plans import corpus
+    with pytest.raises(ValueError):
+        corpus.top_n_terms(spark, sf001, n)
+    with pytest.raises(ValueError):
+        corpus.top_n_terms_per_folder(spark, sf001, n)
+
+
+@pytest.mark.parametrize("term", ["", None])
+def test_jobs_reject_an_empty_term(spark, sf001, term):
+    from termweave.plans import corpus, results
+    with pytest.raises(ValueError):
+        corpus.search_term(spark, sf001, term)
+    with pytest.raises(ValueError):
+        results.number_search_results(spark, sf001, term)
+
+
+def test_top_zero_gives_no_rows(spark, sf001):
+    from termweave.plans import corpus
+    assert corpus.top_n_terms(spark, sf001, 0).count() == 0
