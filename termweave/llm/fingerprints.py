@@ -18,8 +18,9 @@ from termweave.llm.tables import materialize, sized_for_join, whole_text
 # A term belongs to the lexicon if at least and at most this share of the documents has it.
 # No more terms than (mean distinct terms of a document) / MIN_SHARE can do so, at any corpus size.
 MIN_SHARE, MAX_SHARE = 0.0005, 0.1
-SUBSETS = 64
-EMPTY = "----"
+SUBSETS = 48
+LEAST_PARTS = 64  # a power of two, as all numbers of parts
+EMPTY = "---"
 
 
 def distinct_terms(text: Column) -> Column:
@@ -40,35 +41,44 @@ def subset_hashes(terms: Column, parts: Column) -> Column:
     """One short hash for each of the first SUBSETS of ``parts`` random parts of the lexicon."""
     def one(j: Column) -> Column:
         members = F.filter(terms, lambda t: F.pmod(t, parts) == j)
-        return F.when(F.size(members) == 0, EMPTY).otherwise(F.right(F.lpad(F.hex(F.xxhash64(members)), 16, "0"), F.lit(4)))
+        return F.when(F.size(members) == 0, EMPTY).otherwise(F.right(F.lpad(F.hex(F.xxhash64(members)), 16, "0"), F.lit(len(EMPTY))))
 
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one), "")
 
 
-def fingerprints(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add a ``fingerprint`` to ``texts`` (any columns and ``text``); the text itself is left behind.
+def fingerprints(docs: DataFrame, lexicon: DataFrame, texts: tuple[str, ...] = ("text",)) -> DataFrame:
+    """Replace each column named in ``texts`` by its fingerprint; rows and other columns stay.
 
     A fingerprint is its number of parts and two rows of hashes, for that many
     parts and for twice as many, so that texts of slightly different length can
     be compared. A text without a lexicon term there, null and empty ones
     included, is named by a hash of the whole text instead.
     """
-    others = [c for c in texts.columns if c != "text"]
-    terms = distinct_terms(F.col("words"))
-    sampled = (texts.select(F.struct(*[texts[c] for c in others]).alias("row"), whole_text().alias("words"))
-               .select("row", F.xxhash64("words").alias("text_id"), terms.alias("terms"))
-               .withColumn("parts", F.greatest(F.lit(SUBSETS), F.pow(2, F.ceil(F.log2(F.size("terms") + 1)))).cast("long"))
-               .withColumn("terms", F.filter("terms", lambda t: F.pmod(t, F.col("parts")) < SUBSETS)))
-    sampled = materialize(sampled)
-    known = (sampled.select("text_id", "parts", F.explode("terms").alias("term"))
-             .join(sized_for_join(lexicon), "term", "left_semi")
-             .groupBy("text_id", "parts").agg(F.sort_array(F.collect_set("term")).alias("terms")))
-    hashed = known.select(F.col("text_id").alias("of_text"), F.concat_ws(
-        ":", "parts", subset_hashes(F.col("terms"), F.col("parts")),
-        subset_hashes(F.col("terms"), F.col("parts") * 2)).alias("fingerprint"))
-    named = F.concat(F.lit("text:"), F.hex("text_id"))
-    return (sampled.select("row", "text_id").join(hashed, F.col("text_id") == F.col("of_text"), "left")
-            .select("row.*", F.coalesce("fingerprint", named).alias("fingerprint")))
+    others = [c for c in docs.columns if c not in texts]
+    read = docs.select(F.struct(*[docs[c] for c in others]).alias("row"), *[
+        column for k, name in enumerate(texts)
+        for column in (F.xxhash64(whole_text(name)).alias(f"id{k}"), distinct_terms(whole_text(name)).alias(f"terms{k}"))])
+    parts = [F.greatest(F.lit(LEAST_PARTS), F.pow(2, F.ceil(F.log2(F.size(f"terms{k}") + 1)))).cast("long") for k in range(len(texts))]
+    read = read.withColumns({f"parts{k}": p for k, p in enumerate(parts)})
+    # Only terms of the first SUBSETS parts can matter; they carry the number of their text.
+    sampled = F.concat(*[F.transform(F.filter(f"terms{k}", lambda t: F.pmod(t, F.col(f"parts{k}")) < SUBSETS),
+                                     lambda t: F.struct(F.lit(k).alias("of"), t.alias("term"))) for k in range(len(texts))])
+    keys = ["row", *[f"{c}{k}" for k in range(len(texts)) for c in ("id", "parts")]]
+    terms = read.select(*keys, F.posexplode_outer(sampled)).select(*keys, "pos", "col.of", "col.term")
+    known = terms.join(sized_for_join(lexicon.select("term", F.lit(True).alias("known"))), "term", "left")
+    rows = known.groupBy(*keys).agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("copies"),  # of equal input rows
+        *[F.sort_array(F.collect_set(F.when(F.col("known") & (F.col("of") == k), F.col("term")))).alias(f"terms{k}")
+          for k in range(len(texts))])
+
+    def named(k: int) -> Column:
+        hashes = F.concat_ws(":", f"parts{k}", subset_hashes(F.col(f"terms{k}"), F.col(f"parts{k}")),
+                             subset_hashes(F.col(f"terms{k}"), F.col(f"parts{k}") * 2))
+        return F.when(F.size(f"terms{k}") > 0, hashes).otherwise(F.concat(F.lit("text:"), F.hex(f"id{k}")))
+
+    prints = rows.select("row", "copies", *[named(k).alias(name) for k, name in enumerate(texts)])
+    return (prints.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*", *texts))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -77,9 +87,10 @@ def likeness(one: Column, other: Column) -> Column:
     parts_a, parts_b = F.try_to_number(a[0], F.lit("999999999999")), F.try_to_number(b[0], F.lit("999999999999"))
     left = F.when(parts_a * 2 == parts_b, F.get(a, F.lit(2))).otherwise(F.get(a, F.lit(1)))
     right = F.when(parts_b * 2 == parts_a, F.get(b, F.lit(2))).otherwise(F.get(b, F.lit(1)))
+    width = len(EMPTY)
     near = (parts_a == parts_b) | (parts_a * 2 == parts_b) | (parts_b * 2 == parts_a)
     cells = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda j: F.struct(
-        F.substring(left, j * 4 + 1, F.lit(4)).alias("a"), F.substring(right, j * 4 + 1, F.lit(4)).alias("b")))
+        F.substring(left, j * width + 1, F.lit(width)).alias("a"), F.substring(right, j * width + 1, F.lit(width)).alias("b")))
     used = F.filter(cells, lambda c: (c["a"] != EMPTY) | (c["b"] != EMPTY))
     share = F.size(F.filter(used, lambda c: c["a"] == c["b"])) / F.greatest(F.size(used), F.lit(1))
     return F.when(one == other, 1.0).when(near, share).otherwise(0.0).cast("double")

@@ -112,7 +112,7 @@ class Block:
 
     @classmethod
     def of(cls, row) -> Block:
-        return cls(unpacked(row.tokens, np.int32).astype(np.int64), unpacked(row.lengths, np.int64),
+        return cls(unpacked(row.tokens, np.int32), unpacked(row.lengths, np.int64),
                    unpacked(row.training, np.bool_), np.frombuffer(row.words, np.uint64))
 
     def in_training(self) -> np.ndarray:
@@ -123,8 +123,9 @@ class Block:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (state, word) codes, and for each position the number of its pair."""
-        states = np.concatenate(([0], self.stream[:-1]))
-        return np.unique(states * len(self.words) + self.stream, return_inverse=True)
+        codes = self.stream.astype(np.int64)
+        codes[1:] += self.stream[:-1].astype(np.int64) * len(self.words)
+        return np.unique(codes, return_inverse=True)
 
     def pair_keys(self, codes: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """Names of pairs that hold in every block, ending in the magnitude of the state's count."""
@@ -201,9 +202,11 @@ class BackoffAutomaton:
 
     def traverse(self, stream: np.ndarray, pair_of: np.ndarray) -> np.ndarray:
         """The weight added at each token, carrying the state from one to the next."""
-        states = np.concatenate(([0], stream[:-1]))
-        direct = self.pair_arcs[pair_of]
-        return np.where(np.isnan(direct), self.failure_arcs[states] + self.root_arcs[stream], direct)
+        weights = self.pair_arcs[pair_of]
+        failed = np.flatnonzero(np.isnan(weights))
+        states = np.where(failed > 0, stream[failed - 1], 0)
+        weights[failed] = self.failure_arcs[states] + self.root_arcs[stream[failed]]
+        return weights
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
