@@ -30,7 +30,7 @@ def decimal_digits_value(n: Column) -> tuple[Column, Column]:
     exponent; superscripts are not decimal digits). The value is exact as
     decimal(38,0) and null when it needs more digits.
     """
-    valid = F.coalesce(n.rlike(r"^\p{Nd}+$"), F.lit(False))
+    valid = F.coalesce(n.rlike(r"^\p{Nd}+\z"), F.lit(False))
     ascii_digits = F.translate(n, _DIGITS_FROM, _DIGITS_TO)
     stripped = F.regexp_replace(ascii_digits, r"^0+(?=.)", "")
     value = F.when(valid & (F.length(stripped) <= 38), stripped.try_cast("decimal(38,0)"))

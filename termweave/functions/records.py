@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termweave.schemas import DOCUMENT_VALUE
 
@@ -13,7 +14,9 @@ INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
 NO_CONTENT = "no_content"
 
-_JSON_WHITESPACE = " \t\n\r"
+# RFC 8259 JSON only, with strings of any length.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+           "maxStringLen": "2147483647"}
 
 
 def utf8_text(raw: Column | str) -> Column:
@@ -29,6 +32,20 @@ def decode_utf8(raw: Column | str) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The text as a struct when it is exactly one JSON object, else null.
+
+    The parser by itself stops after the first value and ignores what follows.
+    So the text is read as the first of two entries of an array; anything after
+    the object, or a second one, then breaks or lengthens the array.
+    """
+    ending = T.StructType([*schema.fields, T.StructField("_end", T.StringType())])
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), T.ArrayType(ending), _STRICT)
+    whole = (F.size(rows) == 2) & (F.get(rows, F.lit(1))["_end"] == "1")
+    first = F.get(rows, F.lit(0))
+    return F.when(whole & first.isNotNull(), first)
+
+
 def parse_document_value(df: DataFrame, value: str = "value", out: str = "_doc") -> DataFrame:
     """Add ``out`` = ``struct(folder, name, content, status)`` parsed from ``value``.
 
@@ -45,16 +62,16 @@ def parse_document_value(df: DataFrame, value: str = "value", out: str = "_doc")
     """
     raw = F.col(value)
     staged = df.withColumn("_text", utf8_text(raw)).withColumn(
-        "_parsed", F.from_json(F.col("_text"), DOCUMENT_VALUE,
-                               {"columnNameOfCorruptRecord": "_malformed", "mode": "PERMISSIVE"}))
+        "_parsed", json_object(F.col("_text"), DOCUMENT_VALUE))
     text, parsed = F.col("_text"), F.col("_parsed")
-    closed = F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
-    is_object = parsed.isNotNull() & parsed["_malformed"].isNull() & closed
+    is_object = parsed.isNotNull()
+    # Whatever follows a single value would lengthen or break this array.
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one_value = F.coalesce(F.try_variant_get(array, "$[0]", "variant").isNotNull()
+                           & F.try_variant_get(array, "$[1]", "variant").isNull(), F.lit(False))
     status = (F.when(raw.isNull(), F.lit(NULL_VALUE))
-              .when(text.isNull() | parsed.isNull(), F.lit(INVALID_JSON))
-              .when(~is_object,
-                    F.when(parsed["_malformed"].isNotNull() & F.try_parse_json(text).isNotNull(),
-                           F.lit(NOT_OBJECT)).otherwise(F.lit(INVALID_JSON)))
+              .when(text.isNull(), F.lit(INVALID_JSON))
+              .when(~is_object, F.when(one_value, F.lit(NOT_OBJECT)).otherwise(F.lit(INVALID_JSON)))
               .when(parsed["content"].isNull(), F.lit(NO_CONTENT)))
     doc = F.struct(
         F.when(is_object, parsed["folder"]).alias("folder"),

@@ -3,11 +3,8 @@
 * Vocabulary size: HyperLogLog++ (``approx_count_distinct``); each task keeps
   one fixed-size sketch and only sketches are shuffled. Sketches ignore
   repeats, so resending a record or document never changes the estimate.
-* Frequent words: a Misra-Gries summary with ``k`` counters per task, updated
-  batch by batch with vectorized Arrow counts, then merged across tasks with
-  one more reduction. Every estimate undercounts by at most W / (k + 1), W
-  being the number of word occurrences (Agarwal et al., "Mergeable
-  Summaries", PODS 2012).
+* Frequent words: a frequent-items sketch (``approx_top_k``) in each task,
+  merged across tasks; its error is a fixed share of all word occurrences.
 * Document frequencies: the postings already hold one row per (word,
   document), so counting them per word is exact and cheaper than a per-word
   distinct sketch, whose fixed size would exceed the postings of most words.
@@ -15,16 +12,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from termweave.operators.ranking import validate_n
+from termweave.operators.ranking import top_n, validate_n
 
-SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                               T.StructField("estimate", T.LongType())])
+# The most items that Spark's frequent-items sketch can track.
+MAX_TRACKED = 1_000_000
 
 
 def approx_vocabulary_size(tokens: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -33,72 +27,24 @@ def approx_vocabulary_size(tokens: DataFrame, relative_error: float = 0.01) -> D
                       .cast("double").alias("vocabulary"))
 
 
-def _reduce(words: pa.Array, counts: pa.Array, k: int) -> tuple[pa.Array, pa.Array]:
-    """One Misra-Gries reduction: keep counters above the (k+1)-th largest, minus it."""
-    if len(counts) <= k:
-        return words, counts
-    ordered = pc.array_sort_indices(counts, order="descending")
-    delta = counts[ordered[k].as_py()].as_py()
-    keep = pc.greater(counts, delta)
-    return pc.filter(words, keep), pc.subtract(pc.filter(counts, keep), delta)
-
-
-def _merge(words: pa.Array, counts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    table = pa.table({"word": words, "n": counts}).group_by("word").aggregate([("n", "sum")])
-    return table.column("word").combine_chunks(), table.column("n_sum").combine_chunks()
-
-
-def _summarize(k: int):
-    def summarize(batches):
-        words = pa.array([], pa.string())
-        counts = pa.array([], pa.int64())
-        for batch in batches:
-            column = batch.column(0)
-            if len(column) == 0:
-                continue
-            vc = pc.value_counts(column)
-            words = pa.concat_arrays([words, vc.field("values").cast(pa.string())])
-            counts = pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())])
-            words, counts = _merge(words, counts)
-            words, counts = _reduce(words, counts, k)
-        if len(words):
-            yield pa.RecordBatch.from_arrays([words, counts], names=["word", "estimate"])
-    return summarize
-
-
-def frequent_words_summary(tokens: DataFrame, counters: int) -> DataFrame:
-    """Merged Misra-Gries summary: (word, estimate) with at most ``counters`` rows.
-
-    Per task at most ``counters`` rows leave the task; the merged table is
-    summed per word and reduced once more with a threshold taken from a bounded
-    top-k, so no step holds more than the summaries.
-    """
-    local = tokens.select("word").mapInArrow(_summarize(counters), SUMMARY_SCHEMA)
-    merged = local.groupBy("word").agg(F.sum("estimate").cast("long").alias("estimate"))
-    # The (counters+1)-th largest estimate, as a scalar subquery over the same
-    # merged table (0 when there are no more candidates than counters).
-    kth = (merged.orderBy(F.col("estimate").desc()).limit(counters + 1)
-           .agg(F.when(F.count(F.lit(1)) > counters, F.min("estimate")).otherwise(F.lit(0))
-                .cast("long"))
-           .scalar())
-    return merged.where(F.col("estimate") > kth) \
-        .select("word", (F.col("estimate") - kth).alias("estimate"))
-
-
 def approx_top_n_terms(tokens: DataFrame, n=100, max_error: float = 0.001) -> DataFrame:
-    """The N words with the highest estimated counts, ranked from 1.
+    """The N words with the highest estimated counts, ranked from 1; all words if there are fewer.
 
-    Counters are sized so the undercount stays below ``max_error`` of all
-    occurrences; estimates are lower bounds.
+    Each task keeps one frequent-items sketch, which tracks enough words for an
+    error below ``max_error`` of all occurrences. Where no N words stand out, as
+    when all are equally frequent, or N is beyond what a sketch can track, words
+    are counted exactly.
     """
-    from pyspark.sql import Window
     n = validate_n(n)
-    counters = max(int(1 / max_error) + 1, 20 * n)
-    summary = frequent_words_summary(tokens, counters)
-    order = [F.col("estimate").desc(), F.col("word").asc()]
-    top = summary.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
-                      F.col("word").alias("term"), F.col("estimate").cast("double").alias("estimate"))
+    tracked = max(int(8 / max_error), 8 * n)
+    if 0 < n and tracked <= MAX_TRACKED:
+        top = tokens.agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top")).first()["top"] or []
+        if len(top) == n:
+            rows = sorted(((t["item"], float(t["count"])) for t in top), key=lambda r: (-r[1], r[0]))
+            return tokens.sparkSession.createDataFrame([(k, *row) for k, row in enumerate(rows, 1)],
+                                                       "rank long, term string, estimate double")
+    return top_n(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("total_frequency")), n).select(
+        "rank", "term", F.col("total_frequency").cast("double").alias("estimate"))
 
 
 def approx_document_frequencies(postings: DataFrame) -> DataFrame:

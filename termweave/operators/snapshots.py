@@ -14,57 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termweave.functions.plan import evaluate_once
-from termweave.functions.records import decode_utf8, utf8_text
+from termweave.functions.records import decode_utf8, json_object, utf8_text
 from termweave.sources.logs import distinct_records
 
-_JSON_WHITESPACE = " \t\n\r"
-_INTEGER = r"^-?(0|[1-9][0-9]*)$"
+INDEX_VALUE = T.StructType([T.StructField("documents", T.ArrayType(T.VariantType()))])
+TOTAL_VALUE = T.StructType([T.StructField("total_frequency", T.VariantType())])
 
-INDEX_VALUE = T.StructType([
-    T.StructField("documents", T.ArrayType(T.StructType([
-        T.StructField("folder", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("count", T.StringType()),
-    ]))),
-    T.StructField("_malformed", T.StringType()),
-])
-TOTAL_VALUE = T.StructType([
-    T.StructField("total_frequency", T.StringType()),
-    T.StructField("_malformed", T.StringType()),
-])
-_OPTS = {"columnNameOfCorruptRecord": "_malformed", "mode": "PERMISSIVE"}
 
-
-def _json_object(value: Column, schema: T.StructType) -> Column:
-    """Parsed struct when the bytes are UTF-8 holding one JSON object, else null."""
-    text = utf8_text(value)
-    parsed = F.from_json(text, schema, _OPTS)
-    closed = F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
-    return F.when(parsed.isNotNull() & parsed["_malformed"].isNull() & closed, parsed)
-
-
-def json_integer(text: Column) -> Column:
-    """A JSON number's text as a long when it is an integer, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+def _field(value: Column, path: str, kind: str, json_kind: str) -> Column:
+    """A field of a variant as ``kind``, or null when its JSON type is another."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == json_kind, F.try_variant_get(value, path, kind))
 
 
 def index_entries(value: Column) -> Column:
     """The documents array of an index value, or null when the record is invalid.
 
-    Each entry: folder and name (null when absent), count (null when absent or
-    not an integer).
+    Each entry: folder and name (null unless strings), count (null unless an
+    integer). An entry that is not an object keeps its place, with null fields.
     """
-    parsed = _json_object(value, INDEX_VALUE)
-    docs = parsed["documents"]
-    return F.transform(docs, lambda e: F.struct(
-        e["folder"].alias("folder"), e["name"].alias("name"),
-        json_integer(e["count"]).alias("count")))
+    documents = json_object(utf8_text(value), INDEX_VALUE)["documents"]
+    return F.transform(documents, lambda e: F.struct(
+        _field(e, "$.folder", "string", "STRING").alias("folder"), _field(e, "$.name", "string", "STRING").alias("name"),
+        _field(e, "$.count", "bigint", "BIGINT").alias("count")))
 
 
 def total_value(value: Column) -> Column:
     """The integer total of a totals value, or null when the record is invalid."""
-    parsed = _json_object(value, TOTAL_VALUE)
-    return json_integer(parsed["total_frequency"])
+    return _field(json_object(utf8_text(value), TOTAL_VALUE)["total_frequency"], "$", "bigint", "BIGINT")
 
 
 def _recency() -> Column:

@@ -50,7 +50,6 @@ DOCUMENT_VALUE = T.StructType([
     T.StructField("folder", T.StringType(), True),
     T.StructField("name", T.StringType(), True),
     T.StructField("content", T.StringType(), True),
-    T.StructField("_malformed", T.StringType(), True),
 ])
 
 POSTING_ENTRY = T.StructType([

@@ -56,12 +56,11 @@ def commit(spark: SparkSession, df: DataFrame, location: str, sort_by: list[str]
     if sort_by:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         out = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
-    out.write.mode("errorifexists").parquet(version_path(location, version))
-    fs, jvm = _fs(spark, location)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{location}/{_COMMITS}/{version:010d}")
-    stream = fs.create(marker, False)
-    stream.write(bytearray(version_path(location, version).encode("utf-8")))
-    stream.close()
+    # A fresh folder for each attempt: what a failed write left behind is in nobody's way.
+    attempt = f"{version_path(location, version)}/attempt={uuid.uuid4().hex}"
+    out.write.mode("errorifexists").parquet(attempt)
+    if not _create_marker(spark, _marker_path(location, f"{version:010d}"), attempt):
+        raise RuntimeError(f"another writer committed version {version} of {location}")
     return version
 
 
@@ -70,7 +69,7 @@ def read_current(spark: SparkSession, location: str, schema=None) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed version under {location}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(location, version))
+    return reader.parquet(_read_text(spark, _marker_path(location, f"{version:010d}")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -112,6 +111,22 @@ def _create_marker(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def _require_own_output(spark: SparkSession, folder: str) -> None:
+    """Tie ``folder`` to the streaming query that first wrote it; refuse any other.
+
+    Parts are named by micro-batch, and a new checkpoint counts these from 0
+    again, so its first batches would pass for ones already written.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        return
+    owner = f"{folder}/_query"
+    _create_marker(spark, owner, query)
+    if _read_text(spark, owner) != query:
+        raise RuntimeError(f"{folder} was written by another streaming query; start it with its own "
+                           "checkpoint, or use a new location with a new checkpoint")
+
+
 def write_once(spark: SparkSession, df: DataFrame, folder: str, name, column: str) -> str:
     """Commit ``df`` as part ``name`` of ``folder`` unless that part is already committed.
 
@@ -120,6 +135,7 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, name, column: st
     part finds the marker and writes nothing. Nothing is ever overwritten or
     removed. Returns the committed folder.
     """
+    _require_own_output(spark, folder)
     marker = _marker_path(folder, name)
     if exists(spark, marker):
         # Still run the input: a stateful micro-batch must process every

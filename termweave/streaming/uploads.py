@@ -31,7 +31,7 @@ def start_upload_stream(uploads: DataFrame, location: str, checkpoint: str,
             batch.write.format("noop").mode("overwrite").save()
             return
         candidates = U.upload_candidates(batch)
-        records = U.document_records(U.accepted_documents(candidates))
+        records = U.log_records(U.document_records(U.accepted_documents(candidates)))
         stored.write_once(spark, candidates.where(F.col("failed")).select("request_id").distinct(),
                           f"{location}/{REJECTED}", batch_id, "batch_id")
         written = stored.write_once(spark, records, f"{location}/{LOG}", batch_id, "batch_id")
@@ -48,6 +48,6 @@ def start_upload_stream(uploads: DataFrame, location: str, checkpoint: str,
 def published_documents(spark: SparkSession, location: str) -> DataFrame:
     """The published records parsed back: upload_id, ordinal, folder, name, content."""
     records = stored.read_committed(spark, f"{location}/{LOG}")
-    doc = F.from_json("value", DOCUMENTS)
+    doc = F.from_json(F.col("value").cast("string"), DOCUMENTS, {"maxStringLen": "2147483647"})
     return records.select("upload_id", "ordinal", doc["folder"].alias("folder"),
                           doc["name"].alias("name"), doc["content"].alias("content"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from termweave.operators.approximate import (approx_top_n_terms, approx_vocabulary_size,
-                                             frequent_words_summary)
+from termweave.operators.approximate import approx_top_n_terms, approx_vocabulary_size
 from termweave.plans import corpus
 
 
@@ -37,7 +36,15 @@ def test_top_n_bounds(spark, request, which):
             assert w in terms
 
 
-def test_summary_is_exact_when_counters_suffice(spark):
+def test_counts_are_exact_when_all_words_are_tracked(spark):
     words = spark.createDataFrame([(w,) for w in ["a"] * 5 + ["b"] * 3 + ["c"]], "word string")
-    got = {r.word: r.estimate for r in frequent_words_summary(words.repartition(3), 10).collect()}
-    assert got == {"a": 5, "b": 3, "c": 1}
+    got = [tuple(r) for r in approx_top_n_terms(words.repartition(3), 10).orderBy("rank").collect()]
+    assert got == [(1, "a", 5.0), (2, "b", 3.0), (3, "c", 1.0)]
+
+
+@pytest.mark.parametrize("n", [100, 5000])
+def test_equally_frequent_words_still_fill_the_answer(spark, n):
+    flat = spark.range(40_000).select(F.format_string("w%d", F.col("id") % 20_000).alias("word"))
+    rows = approx_top_n_terms(flat.repartition(7), n).collect()
+    assert len(rows) == len({r.term for r in rows}) == n
+    assert all(abs(r.estimate - 2) <= 40 for r in rows)
