@@ -69,10 +69,11 @@ def trigram_histogram(text: str, letters: np.ndarray) -> np.ndarray | None:
 def fit_separator(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-4, steps: int = 120) -> np.ndarray:
     """Weights (bias last) of a linear SVM with squared hinge loss, by accelerated gradient steps.
 
-    Both classes weigh the same, however many rows they have.
+    The last column of ``rows`` is 1. Both classes weigh the same, however many
+    rows they have; rows with sign 0 belong to neither.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
     share = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum())).astype(np.float32)
+    share[signs == 0] = 0
     weights = ahead = np.zeros(rows.shape[1], np.float32)
     rate = 1 / (4.0 + penalty)  # rows have squared length 2, and the loss has curvature 2 a row
     for step in range(steps):
@@ -92,12 +93,12 @@ class PairwiseVote:
     weights: np.ndarray  # one row for each pair of labels, in the order of combinations()
 
     @classmethod
-    def fit(cls, labels: np.ndarray, rows: np.ndarray) -> PairwiseVote:
-        names, weights = sorted(set(labels.tolist())), []
-        for a, b in combinations(names, 2):
-            both = (labels == a) | (labels == b)
-            weights.append(fit_separator(rows[both], np.where(labels[both] == a, 1, -1).astype(np.float32)))
-        return cls(names, np.array(weights, np.float32).reshape(-1, rows.shape[1] + 1))
+    def fit(cls, labels: np.ndarray, rows: np.ndarray, used: np.ndarray) -> PairwiseVote:
+        """Fit on the ``used`` rows, without copying them."""
+        names = sorted(set(labels[used].tolist()))
+        weights = [fit_separator(rows, (used * (labels == a) - 1.0 * (used * (labels == b))).astype(np.float32))
+                   for a, b in combinations(names, 2)]
+        return cls(names, np.array(weights, np.float32).reshape(-1, rows.shape[1]))
 
     def decide(self, row: np.ndarray) -> tuple[str, float]:
         """The label with the highest mean pairwise probability, and that mean; ties go to the first."""
@@ -124,8 +125,8 @@ class LanguageModel:
         if not langs:
             return cls(None, {})
         names, groups = np.array(langs, object), np.array([family_of(x) for x in langs], object)
-        return cls(PairwiseVote.fit(groups, rows),
-                   {g: PairwiseVote.fit(names[groups == g], rows[groups == g]) for g in sorted(set(groups.tolist()))})
+        return cls(PairwiseVote.fit(groups, rows, np.ones(len(rows), np.bool_)),
+                   {g: PairwiseVote.fit(names, rows, groups == g) for g in sorted(set(groups.tolist()))})
 
     def predict(self, row: np.ndarray | None) -> tuple[str, float]:
         if row is None or self.families is None:
@@ -145,7 +146,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = TRAINING_
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel.fit([], np.zeros((0, BUCKETS), np.float32))
+        return LanguageModel.fit([], np.zeros((0, BUCKETS + 1), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.where(draw < share[F.col("lang")])
@@ -157,10 +158,12 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = TRAINING_
                      if (h := trigram_histogram(text, letters)) is not None]
             yield pd.DataFrame(found, columns=["lang", "histogram"])
 
-    sample = chosen.select("lang", "text").mapInPandas(histograms, "lang string, histogram binary").toPandas()
-    sample = sample.sort_values(["lang", "histogram"])  # the same model however the rows arrive
-    rows = np.frombuffer(b"".join(sample["histogram"]), np.float16).reshape(-1, BUCKETS).astype(np.float32)
-    return LanguageModel.fit(sample["lang"].tolist(), rows)
+    sample = chosen.select("lang", "text").mapInPandas(histograms, "lang string, histogram binary").toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("histogram", "ascending")])  # the same model however rows arrive
+    rows = np.ones((len(sample), BUCKETS + 1), np.float32)
+    for row, histogram in zip(rows, sample["histogram"]):
+        row[:-1] = np.frombuffer(histogram.as_buffer(), np.float16)
+    return LanguageModel.fit(sample["lang"].to_pylist(), rows)
 
 
 def predicted_language(model: LanguageModel, text: str = "text") -> Column:

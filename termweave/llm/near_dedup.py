@@ -133,25 +133,41 @@ def shingle_signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>"))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """2048 bits, of which every shingle sets the one that its highest bits name."""
+    flags = np.zeros(2048, np.bool_)
+    flags[(shingles >> np.uint64(53)).astype(np.int64)] = True
+    return np.packbits(flags).view(np.uint64)
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(set_id, shingles) for each row of ``docs``."""
+    """(set_id, shingles, bits) for each row of ``docs``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             sets = [shingler.shingles(t) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.binary()), list_column(sets)],
-                                             ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.binary()), list_column(sets),
+                                              list_column([bitmap(s) for s in sets])], ["set_id", "shingles", "bits"])
 
-    return docs.select(whole_text().alias("text")).mapInArrow(collect, "set_id binary, shingles array<long>")
+    return docs.select(whole_text().alias("text")).mapInArrow(collect, "set_id binary, shingles array<long>, bits array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set names whose full sets are similar enough.
 
-    A set that is in many pairs meets them by a shuffle join, which adaptive
-    execution splits.
+    Bitmaps come first: each bit in which two of them differ stands for a shingle
+    that only one set has, so too many such bits rule a pair out for certain, and
+    few pairs have to carry their full sets. A set that is in many pairs meets
+    them by a shuffle join, which adaptive execution splits.
     """
-    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
+    marks = sets.select("set_id", F.size("shingles").alias("n"), "bits")
+    differing = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.aggregate(
+        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n))
+    pairs = (pairs.join(marks.toDF("a", "n_a", "bits_a"), "a").join(marks.toDF("b", "n_b", "bits_b"), "b")
+             .where((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b")))
+             .select("a", "b"))
+    full = sets.select("set_id", "shingles")
+    left, right = full.toDF("a", "of_a"), full.toDF("b", "of_b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
@@ -164,7 +180,7 @@ def ordered(one: str, other: str) -> list:
 def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect every two similar sets sharing a bucket, directly or over others.
 
-    ``members`` has (bucket, set_id, size). The first centre of a bucket is the
+    ``members`` has (bucket, set_id, n, size), n being the set's shingles. The first centre of a bucket is the
     member that meets most others over all its buckets. Members left outside its
     component are then tried as centres against those in other components.
     """
@@ -172,26 +188,27 @@ def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     centres = (members.join(reach, "set_id").groupBy("bucket")
                .agg(F.max(F.struct("reach", "set_id")).alias("top")).select("bucket", F.col("top.set_id").alias("centre")))
     stars = members.join(centres, "bucket").where("set_id != centre")
-    stars = materialize(stars.select("bucket", "set_id", "centre", "size"))
+    stars = materialize(stars.select("bucket", "set_id", "n", "centre", "size"))
     links = materialize(confirmed(stars.select(*ordered("set_id", "centre")).distinct(), sets))
     roots = connected_components(links)
     # Buckets of two are settled by their star.
     waiting = (outside(stars.where("size > 2"), roots)
-               .select("bucket", "set_id", F.lit(False).alias("tried")))
+               .select("bucket", "set_id", "n"))
     waiting = materialize(waiting)
-    while not waiting.where("not tried").isEmpty():
+    while not waiting.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("set_id"))
-        chosen = materialize(waiting.where("not tried").withColumn("turn", turn).where(F.col("turn") <= CENTRES_PER_ROUND)
-                             .select("bucket", F.col("set_id").alias("centre")))
+        chosen = materialize(waiting.withColumn("turn", turn).where(F.col("turn") <= CENTRES_PER_ROUND)
+                             .select("bucket", F.col("set_id").alias("centre"), F.col("n").alias("centre_n")))
         tested = with_root(chosen, "centre", roots, "centre_root")
-        others = with_root(members.select("bucket", "set_id"), "set_id", roots, "root")
+        others = with_root(members.select("bucket", "set_id", "n"), "set_id", roots, "root")
         pairs = (others.join(tested, "bucket").where("root != centre_root")
+                 .where(100 * F.least("n", "centre_n") >= SIMILAR_PERCENT * F.greatest("n", "centre_n"))
                  .select(*ordered("set_id", "centre")).distinct())
         found = materialize(confirmed(pairs, sets))
         if not found.isEmpty():
             links = materialize(links.union(found))
             roots = connected_components(links)
-        waiting = materialize(waiting.join(chosen.withColumnRenamed("centre", "set_id"), ["bucket", "set_id"], "left_anti"))
+        waiting = materialize(waiting.join(chosen.select("bucket", F.col("centre").alias("set_id")), ["bucket", "set_id"], "left_anti"))
     return links
 
 
@@ -215,8 +232,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own text. A row without a doc_id links others but names no group.
     """
     prints = materialize(shingle_signatures(docs))
-    names = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"), F.first("bands").alias("bands"))
-    entries = names.select("set_id", F.explode("bands").alias("bucket"))
+    names = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"), F.first("bands").alias("bands"),
+                                                                       F.first("n_shingles").alias("n"))
+    entries = names.select("set_id", "n", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(entries.join(shared, "bucket"))
     wanted = sized_for_join(materialize(members.select("set_id").distinct()))
