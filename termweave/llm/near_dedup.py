@@ -28,8 +28,9 @@ SIMILAR_PERCENT = 85
 # A pair at 85 % shares no band with probability (1 - 0.85^6)^32, about 3e-7.
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
-# Centres that a bucket may try in one round after the first.
-CENTRES_PER_ROUND = 8
+# After the first round a bucket tries as many centres at once as keep its pairs
+# under the bound, but no fewer than the least; the others follow in later rounds.
+LEAST_CENTRES, MOST_CENTRES, PAIRS_PER_ROUND = 8, 64, 8192
 MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -133,11 +134,10 @@ def shingle_signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>"))
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """2048 bits, of which every shingle sets the one that its highest bits name."""
-    flags = np.zeros(2048, np.bool_)
-    flags[(shingles >> np.uint64(53)).astype(np.int64)] = True
-    return np.packbits(flags).view(np.uint64)
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """2048 bits: whether an odd number of shingles falls into the cell that their highest bits name."""
+    cells = np.bincount((shingles >> np.uint64(53)).astype(np.int64), minlength=2048)
+    return np.packbits((cells & 1).astype(np.bool_)).view(np.uint64)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -147,30 +147,33 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sets = [shingler.shingles(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.binary()), list_column(sets),
-                                              list_column([bitmap(s) for s in sets])], ["set_id", "shingles", "bits"])
+                                              list_column([parities(s) for s in sets])], ["set_id", "shingles", "bits"])
 
     return docs.select(whole_text().alias("text")).mapInArrow(collect, "set_id binary, shingles array<long>, bits array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set names whose full sets are similar enough.
 
-    Bitmaps come first: each bit in which two of them differ stands for a shingle
-    that only one set has, so too many such bits rule a pair out for certain, and
-    few pairs have to carry their full sets. A set that is in many pairs meets
-    them by a shuffle join, which adaptive execution splits.
+    ``marks`` has (set_id, n, bits) for every set. Parities come first: shingles
+    that both sets hold cancel out, so each bit in which two of them differ stands
+    for a shingle that only one set has, and too many such bits rule a pair out
+    for certain. Only sets of the remaining pairs are sent in full. A set that is
+    in many pairs meets them by a shuffle join, which adaptive execution splits.
     """
-    marks = sets.select("set_id", F.size("shingles").alias("n"), "bits")
     differing = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.aggregate(
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n))
-    pairs = (pairs.join(marks.toDF("a", "n_a", "bits_a"), "a").join(marks.toDF("b", "n_b", "bits_b"), "b")
-             .where((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b")))
-             .select("a", "b"))
-    full = sets.select("set_id", "shingles")
+    near = materialize(pairs.join(marks.toDF("a", "n_a", "bits_a"), "a").join(marks.toDF("b", "n_b", "bits_b"), "b")
+                       .where((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b")))
+                       .select("a", "b"))
+    if near.isEmpty():
+        return near
+    named = sized_for_join(materialize(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()))
+    full = sets.select("set_id", "shingles").join(named, "set_id", "left_semi")
     left, right = full.toDF("a", "of_a"), full.toDF("b", "of_b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
+    return materialize(near.join(left, "a").join(right, "b").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b"))
 
 
 def ordered(one: str, other: str) -> list:
@@ -178,38 +181,40 @@ def ordered(one: str, other: str) -> list:
 
 
 def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect every two similar sets sharing a bucket, directly or over others.
+    """Components (node, root) of the sets that share a bucket and are similar, directly or over others.
 
     ``members`` has (bucket, set_id, n, size), n being the set's shingles. The first centre of a bucket is the
     member that meets most others over all its buckets. Members left outside its
-    component are then tried as centres against those in other components.
+    component then take turns as centres, by set name, against those in other
+    components that were not centres before them.
     """
+    marks = materialize(sets.select("set_id", F.size("shingles").alias("n"), "bits"))
     reach = members.groupBy("set_id").agg(F.sum("size").alias("reach"))
     centres = (members.join(reach, "set_id").groupBy("bucket")
                .agg(F.max(F.struct("reach", "set_id")).alias("top")).select("bucket", F.col("top.set_id").alias("centre")))
-    stars = members.join(centres, "bucket").where("set_id != centre")
-    stars = materialize(stars.select("bucket", "set_id", "n", "centre", "size"))
-    links = materialize(confirmed(stars.select(*ordered("set_id", "centre")).distinct(), sets))
+    stars = materialize(members.join(centres, "bucket"))
+    links = confirmed(stars.where("set_id != centre").select(*ordered("set_id", "centre")).distinct(), marks, sets)
     roots = connected_components(links)
     # Buckets of two are settled by their star.
-    waiting = (outside(stars.where("size > 2"), roots)
-               .select("bucket", "set_id", "n"))
-    waiting = materialize(waiting)
+    open_stars = with_root(with_root(stars.where("size > 2"), "set_id", roots, "root"), "centre", roots, "centre_root")
+    others = materialize(open_stars.select("bucket", "set_id", "n", "size", (F.col("root") != F.col("centre_root")).alias("outside")))
+    waiting = others.where("outside").select("bucket", "set_id", "n", "size")
     while not waiting.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("set_id"))
-        chosen = materialize(waiting.withColumn("turn", turn).where(F.col("turn") <= CENTRES_PER_ROUND)
+        chosen = materialize(waiting.withColumn("turn", turn).where(F.col("turn") <= MOST_CENTRES)
+                             .where((F.col("turn") <= LEAST_CENTRES) | (F.col("turn") * F.col("size") <= PAIRS_PER_ROUND))
                              .select("bucket", F.col("set_id").alias("centre"), F.col("n").alias("centre_n")))
         tested = with_root(chosen, "centre", roots, "centre_root")
-        others = with_root(members.select("bucket", "set_id", "n"), "set_id", roots, "root")
-        pairs = (others.join(tested, "bucket").where("root != centre_root")
+        pairs = (with_root(others, "set_id", roots, "root").join(tested, "bucket")
+                 .where("root != centre_root and (not outside or set_id > centre)")
                  .where(100 * F.least("n", "centre_n") >= SIMILAR_PERCENT * F.greatest("n", "centre_n"))
                  .select(*ordered("set_id", "centre")).distinct())
-        found = materialize(confirmed(pairs, sets))
+        found = confirmed(pairs, marks, sets)
         if not found.isEmpty():
-            links = materialize(links.union(found))
+            links = links.union(found)
             roots = connected_components(links)
         waiting = materialize(waiting.join(chosen.select("bucket", F.col("centre").alias("set_id")), ["bucket", "set_id"], "left_anti"))
-    return links
+    return roots
 
 
 def with_root(rows: DataFrame, column: str, roots: DataFrame, name: str) -> DataFrame:
@@ -218,11 +223,6 @@ def with_root(rows: DataFrame, column: str, roots: DataFrame, name: str) -> Data
     return rows.join(found, column, "left").withColumn(name, F.coalesce(name, column))
 
 
-def outside(stars: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of a star that are not in the component of its centre."""
-    return with_root(with_root(stars, "set_id", roots, "root"), "centre", roots, "centre_root").where("root != centre_root")
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (doc_id, text) by chains of links at 85 % shingle similarity.
 
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = sized_for_join(materialize(examples.select("doc_id").distinct()))
     sets = materialize(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
                        .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    roots = connected_components(linked_sets(members, sets))
+    roots = linked_sets(members, sets)
     linked = (prints.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id"))
     lowest = linked.groupBy("root").agg(F.min("doc_id").alias("component"))
     of_set = roots.join(lowest, "root").select(F.col("node").alias("set_id"), "component")
