@@ -13,11 +13,13 @@ on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.connected import connected_components
@@ -28,9 +30,10 @@ SIMILAR_PERCENT = 85
 # A pair at 85 % shares no band with probability (1 - 0.85^6)^32, about 3e-7.
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
-# After the first round a bucket tries as many centres at once as keep its pairs
-# under the bound, but no fewer than the least; the others follow in later rounds.
-LEAST_CENTRES, MOST_CENTRES, PAIRS_PER_ROUND = 8, 64, 8192
+# Centres that a bucket tries at once after the first; the others follow in later rounds.
+CENTRES_PER_ROUND = 512
+# 64-bit columns that hold the parities of a set in brief.
+BRIEF = ["p0", "p1", "p2", "p3"]
 MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -176,6 +179,12 @@ def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(near.join(left, "a").join(right, "b").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b"))
 
 
+def brief_parities() -> list[Column]:
+    """The 2048 parities folded into 256: cells that are merged merge their parities by exclusive or."""
+    return [F.aggregate(F.transform(F.sequence(F.lit(k), F.lit(31), F.lit(len(BRIEF))), lambda i: F.get("bits", i)),
+                        F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x)).alias(name) for k, name in enumerate(BRIEF)]
+
+
 def ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -186,7 +195,8 @@ def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     ``members`` has (bucket, set_id, n, size), n being the set's shingles. The first centre of a bucket is the
     member that meets most others over all its buckets. Members left outside its
     component then take turns as centres, by set name, against those in other
-    components that were not centres before them.
+    components that were not centres before them. Brief parities rule most of
+    these pairs out inside the join, so it returns few rows for a large bucket too.
     """
     marks = materialize(sets.select("set_id", F.size("shingles").alias("n"), "bits"))
     reach = members.groupBy("set_id").agg(F.sum("size").alias("reach"))
@@ -197,17 +207,19 @@ def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     roots = connected_components(links)
     # Buckets of two are settled by their star.
     open_stars = with_root(with_root(stars.where("size > 2"), "set_id", roots, "root"), "centre", roots, "centre_root")
-    others = materialize(open_stars.select("bucket", "set_id", "n", "size", (F.col("root") != F.col("centre_root")).alias("outside")))
-    waiting = others.where("outside").select("bucket", "set_id", "n", "size")
+    others = materialize(open_stars.select("bucket", "set_id", "n", (F.col("root") != F.col("centre_root")).alias("outside"))
+                         .join(marks.select("set_id", *brief_parities()), "set_id"))
+    waiting = others.where("outside").drop("outside")
+    differing = reduce(add, [F.bit_count(F.col(name).bitwiseXOR(F.col(f"centre_{name}"))) for name in BRIEF])
     while not waiting.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("set_id"))
-        chosen = materialize(waiting.withColumn("turn", turn).where(F.col("turn") <= MOST_CENTRES)
-                             .where((F.col("turn") <= LEAST_CENTRES) | (F.col("turn") * F.col("size") <= PAIRS_PER_ROUND))
-                             .select("bucket", F.col("set_id").alias("centre"), F.col("n").alias("centre_n")))
+        chosen = materialize(waiting.withColumn("turn", turn).where(F.col("turn") <= CENTRES_PER_ROUND)
+                             .select("bucket", F.col("set_id").alias("centre"), *[F.col(x).alias(f"centre_{x}") for x in ["n", *BRIEF]]))
         tested = with_root(chosen, "centre", roots, "centre_root")
         pairs = (with_root(others, "set_id", roots, "root").join(tested, "bucket")
                  .where("root != centre_root and (not outside or set_id > centre)")
                  .where(100 * F.least("n", "centre_n") >= SIMILAR_PERCENT * F.greatest("n", "centre_n"))
+                 .where((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("centre_n")))
                  .select(*ordered("set_id", "centre")).distinct())
         found = confirmed(pairs, marks, sets)
         if not found.isEmpty():
