@@ -79,6 +79,22 @@ def test_near_groups_over_outsiders_of_a_star(spark):
     assert got == _components(chain)
 
 
+def test_parities_never_exceed_the_true_difference(spark):
+    texts = [t for t in _varied() if t and t.strip()]
+    shingler = near_dedup.Shingler()
+    sets = [shingler.shingles(t) for t in texts]
+    bits = [[int(x) for x in near_dedup.parities(s).view("int64")] for s in sets]
+    brief = spark.createDataFrame(list(enumerate(bits)), "k int, bits array<long>").select("k", *near_dedup.brief_parities())
+    folded = [tuple(r)[1:] for r in sorted(brief.collect())]
+
+    def differing(one, other):
+        return sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(one, other))
+
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets):
+            assert differing(folded[i], folded[j]) <= differing(bits[i], bits[j]) <= len(set(one.tolist()) ^ set(other.tolist()))
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, packing.pack_documents,
                                       secrets.secret_spans])
 def test_empty_tables_give_empty_results(spark, operator):
