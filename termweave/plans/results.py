@@ -9,16 +9,24 @@ from termweave.operators import snapshots as S
 from termweave.operators.ranking import number_rows
 from termweave.operators.search import validate_term
 from termweave.plans import tables
+from termweave.sources import stored
 
 
-def index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's latest posting list, one row per entry, as the search service holds it."""
-    return S.index_snapshot(tables.index_records(spark, data_dir))
+def _stored_by_word(spark: SparkSession, snapshot: DataFrame, location: str) -> DataFrame:
+    stored.commit(spark, snapshot, location, sort_by=["word"])
+    return stored.read_current(spark, location)
 
 
-def totals_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's latest total, as the top-N service holds it."""
-    return S.totals_snapshot(tables.total_records(spark, data_dir))
+def index_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each word's latest posting list, one row per entry, stored by word for the search service."""
+    return _stored_by_word(spark, S.index_snapshot(tables.index_records(spark, data_dir)),
+                           location or stored.new_location(spark, "index-snapshot"))
+
+
+def totals_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each word's latest total, stored by word for the top-N service."""
+    return _stored_by_word(spark, S.totals_snapshot(tables.total_records(spark, data_dir)),
+                           location or stored.new_location(spark, "totals-snapshot"))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

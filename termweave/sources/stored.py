@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.session import checkpoint_dir
 
 _COMMITS = "_commits"
+# Readers of a version skip folders that start with an underscore.
+_COMPANION = "_companion"
 
 
 def _fs(spark: SparkSession, location: str):
@@ -40,13 +42,14 @@ def version_path(location: str, version: int) -> str:
 
 
 def commit(spark: SparkSession, df: DataFrame, location: str, sort_by: list[str] | None = None,
-           expected: int | None = -1) -> int:
+           expected: int | None = -1, companion: DataFrame | None = None) -> int:
     """Write ``df`` as the next version and commit it; returns the version number.
 
     ``sort_by`` range-partitions and sorts the files, so each file covers one
     key range and Parquet statistics let a key lookup skip the rest.
     ``expected`` guards against a concurrent writer: the commit fails when the
     current version is no longer the one the new data was derived from.
+    ``companion`` rows become visible in the same step; see ``read_companion``.
     """
     current = current_version(spark, location)
     if expected != -1 and expected != current:
@@ -59,6 +62,8 @@ def commit(spark: SparkSession, df: DataFrame, location: str, sort_by: list[str]
     # A fresh folder for each attempt: what a failed write left behind is in nobody's way.
     attempt = f"{version_path(location, version)}/attempt={uuid.uuid4().hex}"
     out.write.mode("errorifexists").parquet(attempt)
+    if companion is not None:
+        companion.write.mode("errorifexists").parquet(f"{attempt}/{_COMPANION}")
     if not _create_marker(spark, _marker_path(location, f"{version:010d}"), attempt):
         raise RuntimeError(f"another writer committed version {version} of {location}")
     return version
@@ -72,6 +77,15 @@ def read_current(spark: SparkSession, location: str, schema=None) -> DataFrame:
     return reader.parquet(_read_text(spark, _marker_path(location, f"{version:010d}")))
 
 
+def read_companion(spark: SparkSession, location: str) -> DataFrame | None:
+    """The rows committed beside the current version, or None if it has none."""
+    version = current_version(spark, location)
+    if version is None:
+        return None
+    path = f"{_read_text(spark, _marker_path(location, f'{version:010d}'))}/{_COMPANION}"
+    return spark.read.parquet(path) if exists(spark, path) else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jvm = _fs(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path))

@@ -21,12 +21,30 @@ def test_repeated_load_is_refused(spark, scratch):
     first = _postings(spark, [("king", "plays", "a.txt", 2)])
     assert SI.merge_load(spark, location, "load-1", records, first)
     assert not SI.merge_load(spark, location, "load-1", records, first)
-    assert SI.merge_load(spark, location, "load-2", records, _postings(spark, [("king", "plays", "a.txt", 1)]))
+    assert not SI.merge_load(spark, location, "other-id", records, first)
+    more = spark.createDataFrame([("t", 0, 6)], records.schema)
+    with pytest.raises(ValueError):
+        SI.merge_load(spark, location, "mixed", records.union(more), first)
+    assert SI.merge_load(spark, location, "load-2", more, _postings(spark, [("king", "plays", "a.txt", 1)]))
     assert [tuple(r) for r in SI.read_postings(spark, location).collect()] == [("king", "plays", "a.txt", 3)]
     ledger = SI.load_ledger(spark, location)
     assert sorted(r.load_id for r in ledger.collect()) == ["load-1", "load-2"]
 
 
+def test_load_that_fails_before_its_commit_can_be_repeated(spark, scratch, monkeypatch):
+    location = os.path.join(scratch, "idx-retry")
+    records = spark.createDataFrame([("t", 0, 5)], "topic string, partition int, offset long")
+    first = _postings(spark, [("king", "plays", "a.txt", 2)])
+    with monkeypatch.context() as patched:
+        patched.setattr(stored, "_create_marker", lambda *_: False)
+        with pytest.raises(RuntimeError):
+            SI.merge_load(spark, location, "load-1", records, first)
+    assert SI.merge_load(spark, location, "load-1", records, first)
+    SI.merge_postings(spark, location, first)  # a merge without records keeps the ledger
+    assert not SI.merge_load(spark, location, "load-1", records, first)
+    assert [r["count"] for r in SI.read_postings(spark, location).collect()] == [4]
+
+
 def test_commit_from_a_stale_version_is_rejected(spark, scratch):
     location = os.path.join(scratch, "t")
     df = spark.range(3)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave.operators import uploads as U
 from termweave.schemas import UPLOADS
+from termweave.sources.archives import archive_is_readable, read_archive
 
 
 def _tar(entries) -> bytes:
@@ -197,6 +198,7 @@ sys.path.insert(0, {repo!r})
 from pyspark.sql import SparkSession
 from termweave.operators import uploads as U
 from termweave.schemas import UPLOADS
+from termweave.sources.archives import archive_is_readable, read_archive
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
 rows = [(1, 1, "a.tar.gz", bytearray(b"not gzip"), None), (2, 1, "b.txt", bytearray(b"ok"), None)]
 print("rows", U.upload_candidates(spark.createDataFrame(rows, UPLOADS)).count())
@@ -292,3 +294,16 @@ def test_build_index_from_storage_adds_up(spark, tmp_path):
     assert {r.word: r.total_frequency for r in totals.collect()} == {"storm": 4, "king": 4}
     king = [tuple(e) for e in lists.where(F.col("word") == "king").collect()[0].documents]
     assert king == [("N/A", "a.txt", 2), ("plays", "c.txt", 2)]
+
+
+def test_archive_without_its_gzip_trailer_is_unreadable():
+    # A made-up archive whose tar is whole, but whose checksum and length are cut off or wrong.
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w:gz") as tar:
+        info = tarfile.TarInfo("root/a.txt")
+        info.size = 3
+        tar.addfile(info, io.BytesIO(b"abc"))
+    whole = packed.getvalue()
+    assert read_archive(whole) == [("root/a.txt", b"abc")] and archive_is_readable(whole)
+    for damaged in (whole[:-8], whole[:-1], whole[:-8] + bytes(8), b""):
+        assert read_archive(damaged) is None and not archive_is_readable(damaged)
