@@ -3,9 +3,10 @@
 The lexicon keeps terms whose inverse document frequency lies in a band: neither
 so common that every text has them, nor so rare that they may be typing errors.
 It is cut at random into subsets; a text gets one hash for each subset, over its
-sorted distinct terms there. Equal texts agree in all of them, edited ones in
-those that the edit left alone. Long texts use smaller subsets, so that a hash
-covers a term or two at any length. Everything runs as built-in Spark functions.
+distinct terms there. Together the subsets hold the whole lexicon. Equal texts
+agree in all of them, edited ones in those that the edit left alone. Long texts
+use more and smaller subsets, so that a hash covers a term or two at any length.
+Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.tables import materialize, sized_for_join, whole_text
+from termweave.llm.tables import materialize, whole_text
 
 # A term belongs to the lexicon if at least and at most this share of the documents has it.
 # No more terms than (mean distinct terms of a document) / MIN_SHARE can do so, at any corpus size.
 MIN_SHARE, MAX_SHARE = 0.0005, 0.1
-SUBSETS = 48
-LEAST_PARTS = 64  # a power of two, as all numbers of parts
-EMPTY = "---"
+SUBSETS = 64  # at least; a power of two, as all numbers of subsets
 
 
 def distinct_terms(text: Column) -> Column:
@@ -37,60 +36,94 @@ def term_lexicon(docs: DataFrame) -> DataFrame:
                                     (F.col("n") <= F.greatest(F.lit(2), total * MAX_SHARE))).select("term"))
 
 
-def subset_hashes(terms: Column, parts: Column) -> Column:
-    """One short hash for each of the first SUBSETS of ``parts`` random parts of the lexicon."""
-    def one(j: Column) -> Column:
-        members = F.filter(terms, lambda t: F.pmod(t, parts) == j)
-        return F.when(F.size(members) == 0, EMPTY).otherwise(F.right(F.lpad(F.hex(F.xxhash64(members)), 16, "0"), F.lit(len(EMPTY))))
+def lexicon_table(lexicon: DataFrame) -> DataFrame:
+    """One row with the lexicon as an array of small arrays; a term is in the one that its remainder names.
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one), "")
+    The lexicon does not grow with the corpus, so every text can be held against it in place.
+    """
+    places = lexicon.count() // 4 + 1
+    filled = lexicon.groupBy(F.pmod("term", F.lit(places)).alias("id")).agg(F.collect_list("term").alias("terms"))
+    rows = lexicon.sparkSession.range(places).join(filled, "id", "left").select("id", F.coalesce("terms", F.array().cast("array<long>")).alias("terms"))
+    return materialize(rows.agg(F.sort_array(F.collect_list(F.struct("id", "terms"))).alias("all"))
+                       .select(F.lit(places).cast("long").alias("_places"), F.col("all.terms").alias("_lexicon")))
+
+
+def subset_hashes(terms: Column, subsets: Column) -> Column:
+    """Four hex digits for each subset, joined by commas; nothing stands for a subset without a term.
+
+    ``terms`` are ascending 32-bit hashes. Their highest bits name the subset, so
+    the terms of a subset follow each other, and two neighbours make up one subset
+    of a division half as fine. The lowest 16 bits are combined by exclusive or,
+    so the hash of both follows from theirs.
+    """
+    def digits(state: Column) -> Column:
+        # The bit above the digits marks a subset that has a term.
+        return F.when(state["total"] == 0, "").otherwise(F.right(F.hex(state["total"]), F.lit(4)))
+
+    def state(out: Column, at: Column, total: Column) -> Column:
+        return F.struct(out.alias("out"), at.alias("at"), total.alias("total"))
+
+    def upto(old: Column, place: Column) -> Column:
+        return F.concat(old["out"], digits(old), F.repeat(F.lit(","), (place - old["at"]).cast("int")))
+
+    def add(old: Column, term: Column) -> Column:
+        same = term["place"] == old["at"]
+        return state(F.when(same, old["out"]).otherwise(upto(old, term["place"])), term["place"],
+                     F.when(same, old["total"]).otherwise(0).bitwiseXOR(term["low"]).bitwiseOR(0x10000))
+
+    placed = F.transform(terms, lambda t: F.struct(F.shiftright((t.cast("long") + 2**31) * subsets, 32).alias("place"),
+                                                   t.bitwiseAND(0xFFFF).alias("low")))
+    return F.aggregate(placed, state(F.lit(""), F.lit(0).cast("long"), F.lit(0)), add, lambda last: upto(last, subsets - 1))
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, texts: tuple[str, ...] = ("text",)) -> DataFrame:
     """Replace each column named in ``texts`` by its fingerprint; rows and other columns stay.
 
-    A fingerprint is its number of parts and two rows of hashes, for that many
-    parts and for twice as many, so that texts of slightly different length can
-    be compared. A text without a lexicon term there, null and empty ones
-    included, is named by a hash of the whole text instead.
+    A fingerprint is the row of its subsets' hashes. A text without a lexicon
+    term, null and empty ones included, is named by a hash of the whole text instead.
     """
     others = [c for c in docs.columns if c not in texts]
     read = docs.select(F.struct(*[docs[c] for c in others]).alias("row"), *[
         column for k, name in enumerate(texts)
         for column in (F.xxhash64(whole_text(name)).alias(f"id{k}"), distinct_terms(whole_text(name)).alias(f"terms{k}"))])
-    parts = [F.greatest(F.lit(LEAST_PARTS), F.pow(2, F.ceil(F.log2(F.size(f"terms{k}") + 1)))).cast("long") for k in range(len(texts))]
-    read = read.withColumns({f"parts{k}": p for k, p in enumerate(parts)})
-    # Only terms of the first SUBSETS parts can matter; they carry the number of their text.
-    sampled = F.concat(*[F.transform(F.filter(f"terms{k}", lambda t: F.pmod(t, F.col(f"parts{k}")) < SUBSETS),
-                                     lambda t: F.struct(F.lit(k).alias("of"), t.alias("term"))) for k in range(len(texts))])
-    keys = ["row", *[f"{c}{k}" for k in range(len(texts)) for c in ("id", "parts")]]
-    terms = read.select(*keys, F.posexplode_outer(sampled)).select(*keys, "pos", "col.of", "col.term")
-    known = terms.join(sized_for_join(lexicon.select("term", F.lit(True).alias("known"))), "term", "left")
-    rows = known.groupBy(*keys).agg(
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("copies"),  # of equal input rows
-        *[F.sort_array(F.collect_set(F.when(F.col("known") & (F.col("of") == k), F.col("term")))).alias(f"terms{k}")
-          for k in range(len(texts))])
+
+    def known(k: int) -> Column:
+        found = F.filter(f"terms{k}", lambda t: F.array_contains(F.get("_lexicon", F.pmod(t, F.col("_places")).cast("int")), t))
+        return F.sort_array(F.array_distinct(F.transform(found, lambda t: F.hash(t))))
+
+    def subsets(k: int) -> Column:
+        return F.greatest(F.lit(SUBSETS), F.pow(2, F.ceil(F.log2(F.size(f"terms{k}") + 1)))).cast("long")
+
+    held = read.crossJoin(F.broadcast(lexicon_table(lexicon))).select("row", *[
+        column for k in range(len(texts)) for column in (f"id{k}", subsets(k).alias(f"subsets{k}"), known(k).alias(f"known{k}"))])
 
     def named(k: int) -> Column:
-        hashes = F.concat_ws(":", f"parts{k}", subset_hashes(F.col(f"terms{k}"), F.col(f"parts{k}")),
-                             subset_hashes(F.col(f"terms{k}"), F.col(f"parts{k}") * 2))
-        return F.when(F.size(f"terms{k}") > 0, hashes).otherwise(F.concat(F.lit("text:"), F.hex(f"id{k}")))
+        hashes = subset_hashes(F.col(f"known{k}"), F.col(f"subsets{k}"))
+        return F.when(F.size(f"known{k}") > 0, hashes).otherwise(F.concat(F.lit("text:"), F.hex(f"id{k}")))
+
+    return held.select("row.*", *[named(k).alias(name) for k, name in enumerate(texts)])
 
-    prints = rows.select("row", "copies", *[named(k).alias(name) for k, name in enumerate(texts)])
-    return (prints.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("row.*", *texts))
+
+def halved(hashes: Column) -> Column:
+    """The hashes for half as many subsets."""
+    def both(x: Column, y: Column) -> Column:
+        number = F.conv(x, 16, 10).cast("long").bitwiseXOR(F.conv(y, 16, 10).cast("long"))
+        return F.when(x == "", y).when(y == "", x).otherwise(F.lpad(F.hex(number), 4, "0"))
+
+    return F.zip_with(F.filter(hashes, lambda _, i: i % 2 == 0), F.filter(hashes, lambda _, i: i % 2 == 1), both)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: the share of equal hashes among subsets that either text uses."""
-    a, b = F.split(one, ":"), F.split(other, ":")
-    parts_a, parts_b = F.try_to_number(a[0], F.lit("999999999999")), F.try_to_number(b[0], F.lit("999999999999"))
-    left = F.when(parts_a * 2 == parts_b, F.get(a, F.lit(2))).otherwise(F.get(a, F.lit(1)))
-    right = F.when(parts_b * 2 == parts_a, F.get(b, F.lit(2))).otherwise(F.get(b, F.lit(1)))
-    width = len(EMPTY)
-    near = (parts_a == parts_b) | (parts_a * 2 == parts_b) | (parts_b * 2 == parts_a)
-    cells = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda j: F.struct(
-        F.substring(left, j * width + 1, F.lit(width)).alias("a"), F.substring(right, j * width + 1, F.lit(width)).alias("b")))
-    used = F.filter(cells, lambda c: (c["a"] != EMPTY) | (c["b"] != EMPTY))
-    share = F.size(F.filter(used, lambda c: c["a"] == c["b"])) / F.greatest(F.size(used), F.lit(1))
+    """How alike two fingerprints are, from 0 to 1: the share of equal hashes among subsets that either text uses.
+
+    Texts of which one has twice as many subsets are compared in the coarser
+    division; those further apart in length are not alike.
+    """
+    a, b = F.split(one, ","), F.split(other, ",")
+    left = F.when(F.size(a) == 2 * F.size(b), halved(a)).otherwise(a)
+    right = F.when(F.size(b) == 2 * F.size(a), halved(b)).otherwise(b)
+    near = (F.size(a) == F.size(b)) | (F.size(a) == 2 * F.size(b)) | (F.size(b) == 2 * F.size(a))
+    same = F.filter(F.zip_with(left, right, lambda x, y: F.when((x != "") | (y != ""), x == y)), lambda equal: equal.isNotNull())
+    share = F.aggregate(same, F.struct(F.lit(0).alias("equal"), F.lit(0).alias("used")), lambda n, equal: F.struct(
+        (n["equal"] + equal.cast("int")).alias("equal"), (n["used"] + 1).alias("used")), lambda n: n["equal"] / F.greatest(n["used"], F.lit(1)))
     return F.when(one == other, 1.0).when(near, share).otherwise(0.0).cast("double")

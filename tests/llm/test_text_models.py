@@ -96,6 +96,25 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert all(r.near > r.far for r in rows) and len({r.text for r in rows}) == 61
 
 
+def test_fingerprints_cover_every_term_of_a_long_text(spark):
+    words = [f"w{k}" for k in range(700)]
+    swapped = [" ".join([*words[:k], f"v{k}", *words[k + 1:]]) for k in range(0, 700, 7)]  # one term differs
+    docs = spark.createDataFrame(list(enumerate([" ".join(words), " ".join(words[:400]), *swapped])), "doc_id long, text string")
+    lexicon = spark.createDataFrame([(w,) for w in [*words, *[f"v{k}" for k in range(700)]]], "word string").select(F.xxhash64("word").alias("term"))
+    prints = {r.doc_id: r.text for r in fingerprints.fingerprints(docs, lexicon).collect()}
+    assert len(set(prints.values())) == len(docs.collect())
+    pairs = spark.createDataFrame([(k, prints[0], prints[k]) for k in prints], "k long, a string, b string")
+    near = {r.k: r.near for r in pairs.select("k", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert near[0] == 1 and all(0.98 < near[k] < 1 for k in prints if k > 1) and 0.2 < near[1] < 0.9
+
+
+def test_halved_hashes_are_those_of_half_as_many_subsets(spark):
+    terms = spark.range(300).select(F.sort_array(F.collect_set(F.hash("id"))).alias("terms"))
+    fine, coarse = (fingerprints.subset_hashes(F.col("terms"), F.lit(n)) for n in (256, 128))
+    row = terms.select(fingerprints.halved(F.split(fine, ",")).alias("halved"), F.split(coarse, ",").alias("coarse")).first()
+    assert row.halved == row.coarse and len(row.coarse) == 128
+
+
 def test_main_text_of_generated_pages_and_of_odd_ones(spark):
     rng, labeller = np.random.default_rng(99), html_text.default_labeller()
     right = 0
