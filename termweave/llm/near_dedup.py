@@ -26,8 +26,7 @@ from termweave.llm.connected import connected_components
 from termweave.llm.tables import materialize, read_table, sized_for_join, whole_text
 
 WORDS = 5
-SIMILAR_PERCENT = 85
-# A pair at 85 % shares no band with probability (1 - 0.85^6)^32, about 3e-7.
+# A pair at 85 % shares no band with probability (1 - 0.85^6)^32, about 3e-7; one at 80 % with 6e-5.
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
 # Centres that a bucket tries at once after the first; the others follow in later rounds.
@@ -155,7 +154,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(collect, "set_id binary, shingles array<long>, bits array<long>")
 
 
-def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs (a, b) of set names whose full sets are similar enough.
 
     ``marks`` has (set_id, n, bits) for every set. Parities come first: shingles
@@ -167,7 +166,7 @@ def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
     differing = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.aggregate(
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n))
     near = materialize(pairs.join(marks.toDF("a", "n_a", "bits_a"), "a").join(marks.toDF("b", "n_b", "bits_b"), "b")
-                       .where((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b")))
+                       .where((100 + similar_percent) * differing <= (100 - similar_percent) * (F.col("n_a") + F.col("n_b")))
                        .select("a", "b"))
     if near.isEmpty():
         return near
@@ -176,7 +175,7 @@ def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
     left, right = full.toDF("a", "of_a"), full.toDF("b", "of_b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return materialize(near.join(left, "a").join(right, "b").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b"))
+    return materialize(near.join(left, "a").join(right, "b").where(100 * common >= similar_percent * union).select("a", "b"))
 
 
 def brief_parities() -> list[Column]:
@@ -189,7 +188,7 @@ def ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+def linked_sets(members: DataFrame, sets: DataFrame, similar_percent: int) -> DataFrame:
     """Components (node, root) of the sets that share a bucket and are similar, directly or over others.
 
     ``members`` has (bucket, set_id, n, size), n being the set's shingles. The first centre of a bucket is the
@@ -203,7 +202,7 @@ def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
     centres = (members.join(reach, "set_id").groupBy("bucket")
                .agg(F.max(F.struct("reach", "set_id")).alias("top")).select("bucket", F.col("top.set_id").alias("centre")))
     stars = materialize(members.join(centres, "bucket"))
-    links = confirmed(stars.where("set_id != centre").select(*ordered("set_id", "centre")).distinct(), marks, sets)
+    links = confirmed(stars.where("set_id != centre").select(*ordered("set_id", "centre")).distinct(), marks, sets, similar_percent)
     roots = connected_components(links)
     # Buckets of two are settled by their star.
     open_stars = with_root(with_root(stars.where("size > 2"), "set_id", roots, "root"), "centre", roots, "centre_root")
@@ -218,10 +217,10 @@ def linked_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
         tested = with_root(chosen, "centre", roots, "centre_root")
         pairs = (with_root(others, "set_id", roots, "root").join(tested, "bucket")
                  .where("root != centre_root and (not outside or set_id > centre)")
-                 .where(100 * F.least("n", "centre_n") >= SIMILAR_PERCENT * F.greatest("n", "centre_n"))
-                 .where((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("centre_n")))
+                 .where(100 * F.least("n", "centre_n") >= similar_percent * F.greatest("n", "centre_n"))
+                 .where((100 + similar_percent) * differing <= (100 - similar_percent) * (F.col("n") + F.col("centre_n")))
                  .select(*ordered("set_id", "centre")).distinct())
-        found = confirmed(pairs, marks, sets)
+        found = confirmed(pairs, marks, sets, similar_percent)
         if not found.isEmpty():
             links = links.union(found)
             roots = connected_components(links)
@@ -235,8 +234,8 @@ def with_root(rows: DataFrame, column: str, roots: DataFrame, name: str) -> Data
     return rows.join(found, column, "left").withColumn(name, F.coalesce(name, column))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group ``docs`` (doc_id, text) by chains of links at 85 % shingle similarity.
+def near_duplicates(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
+    """Group ``docs`` (doc_id, text) by chains of links at ``similar_percent`` shingle similarity or more.
 
     Returns one row for each input row: doc_id, n_shingles, component_id (the
     smallest doc_id reachable) and kept. Texts without a word are linked with
@@ -254,7 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = sized_for_join(materialize(examples.select("doc_id").distinct()))
     sets = materialize(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
                        .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    roots = linked_sets(members, sets)
+    roots = linked_sets(members, sets, similar_percent)
     linked = (prints.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id"))
     lowest = linked.groupBy("root").agg(F.min("doc_id").alias("component"))
     of_set = roots.join(lowest, "root").select(F.col("node").alias("set_id"), "component")
@@ -269,11 +268,11 @@ def deduplicate_near(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, similar_percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, all columns kept.
 
     An id goes when none of its rows stays; rows without an id are left alone.
     """
-    decisions = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    decisions = near_duplicates(docs, similar_percent).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     gone = materialize(decisions.where("not kept and doc_id is not null").select(F.col("doc_id").alias("gone_id")))
     return docs.join(sized_for_join(gone), docs["doc_id"] == F.col("gone_id"), "left_anti")

@@ -79,6 +79,14 @@ def test_near_groups_over_outsiders_of_a_star(spark):
     assert got == _components(chain)
 
 
+def test_near_copies_go_from_80_percent(spark):
+    words = [f"w{k}" for k in range(100)]
+    docs = _docs(spark, [" ".join(words), " ".join(["x"] * 12 + words[12:]), " ".join(["y"] * 25 + words[25:])])
+    # Of 96 shingles, 84 are in the second text too (of 101 in all), and 71 in the third.
+    assert sorted(r.doc_id for r in near_dedup.drop_near_copies(docs).collect()) == [0, 2]
+    assert near_dedup.drop_near_copies(docs, 85).count() == 3
+
+
 def test_parities_never_exceed_the_true_difference(spark):
     texts = [t for t in _varied() if t and t.strip()]
     shingler = near_dedup.Shingler()
