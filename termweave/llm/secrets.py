@@ -1,9 +1,9 @@
 """Secret scanning with corpus-wide ownership.
 
 Patterns find candidates in every text. How many owners and repositories hold
-the same value then tells an example that everybody copies from a credential
-that belongs to somebody: a value of one owner that looks random is taken as
-live, and its bare occurrences, without a telling keyword, are found too. Only
+the same value, with or without a telling keyword, then tells an example that
+everybody copies from a credential that belongs to somebody: a value of one owner
+that looks random is taken as live, and its bare occurrences are found too. Only
 hashes of values are ever kept. Everything runs as built-in Spark functions.
 """
 
@@ -23,9 +23,14 @@ PATTERNS = {
 }
 # Text that could be a bare credential, if ownership says that its value is one.
 BARE = ("reuse", r"[A-Za-z0-9+/_.=-]{16,}", 0, 16)
+# The same, cut at "=" and at "." or "/" or both or neither: these may border on a value or be part of it.
+CUT_BARE = [("reuse", rf"[A-Za-z0-9+_{inner}-]{{16,}}(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?", 0, 16) for inner in ("", ".", "/", "./")]
+BORDERS = "=./"
 RANKS = {kind: rank for rank, kind in enumerate([*PATTERNS, BARE[0]])}
 # A value found with more owners than this is a copied example.
 MAX_OWNERS_OF_LIVE = 1
+# A credential may be quoted by a few others. Only a value with this many owners is harmless enough to stay in a text.
+OWNERS_OF_EXAMPLE = 10
 REDACTED = "<secret>"
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value_start:int,value:string,random:boolean>"
 
@@ -40,6 +45,8 @@ def spans_of(text: Column, kind: str, pattern: str, group: int, fewest: int) ->
 
     The texts between matches give the positions. Matches with a shorter value
     are found first and dropped afterwards, so they still use up their text.
+    Values are named without the borders around them; bare ones also end before
+    a full stop or slash and begin after any border.
     """
     regex = F.lit(pattern)
     whole = F.regexp_extract_all(text, regex, F.lit(0))
@@ -48,13 +55,17 @@ def spans_of(text: Column, kind: str, pattern: str, group: int, fewest: int) ->
     rows = F.arrays_zip(between.alias("before"), whole.alias("match"), values.alias("value"))
 
     def add(state: Column, row: Column) -> Column:
-        start = state["at"] + F.length(row["before"])
-        end = start + F.length(row["match"])
+        begin = state["at"] + F.length(row["before"])
+        after = begin + F.length(row["match"])
+        start, end = begin, after
+        if kind == BARE[0]:
+            start = after - F.length(F.ltrim(row["match"], F.lit(BORDERS)))
+            end = begin + F.length(F.rtrim(row["match"], F.lit("./")))
         span = F.struct(start.alias("start"), F.lit(RANKS[kind]).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"), (end - F.length(row["value"])).alias("value_start"),
-                        F.sha2(row["value"], 256).alias("value"), looks_random(row["value"]).alias("random"))
+                        end.alias("end"), (start if kind == BARE[0] else end - F.length(row["value"])).alias("value_start"),
+                        F.sha2(F.btrim(row["value"], F.lit(BORDERS)), 256).alias("value"), looks_random(row["value"]).alias("random"))
         kept = F.when(F.length(row["value"]) >= fewest, F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+        return F.struct(after.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
     found = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
@@ -71,7 +82,8 @@ def scanned(docs: DataFrame, owner: str, repository: str) -> DataFrame:
 
     Returns doc_id, text_id (a hash of the text), base (spans of the patterns)
     and every span in ``spans``, with the owners and repositories of its value
-    and ``live``.
+    and whether it is ``live`` and ``private`` (held by fewer owners than an
+    example). Bare spans are there if their value looks random and is private.
     """
     text = F.col("text")
     found = docs.select("doc_id", F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"),
@@ -79,22 +91,23 @@ def scanned(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     found = materialize(found.select(
         "doc_id", "owner", "repository", F.xxhash64("text").alias("text_id"),
         F.concat(*[spans_of(text, kind, *rule) for kind, rule in PATTERNS.items()]).alias("base"),
-        F.filter(spans_of(text, *BARE), lambda s: s["random"]).alias("bare")))
-    rows = found.select("owner", "repository", F.explode("base").alias("span"))
-    ownership = materialize(rows.groupBy("span.value").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"),
-        F.bool_or("span.random").alias("random"))
-        .withColumn("live", F.col("random") & (F.col("owners") <= MAX_OWNERS_OF_LIVE)))
-
+        F.when(text.rlike(BARE[1]), F.array_distinct(F.filter(F.concat(*[spans_of(text, *rule) for rule in (BARE, *CUT_BARE)]),
+                                                              lambda s: s["random"]))).alias("bare")))
     new = F.filter("bare", lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
-    bare = found.select("doc_id", "text_id", F.explode(new).alias("span"))
-    every = found.select("doc_id", "text_id", F.explode("base").alias("span")).withColumn("bare", F.lit(False)) \
-        .union(bare.withColumn("bare", F.lit(True)))
-    judged = (every.join(ownership.withColumnRenamed("value", "owned"), F.col("span.value") == F.col("owned"))
-              .where("live or not bare").distinct()
+    about = ["doc_id", "text_id", "owner", "repository"]
+    base = found.select(*about, F.explode("base").alias("span")).withColumn("bare", F.lit(False))
+    bare = found.select(*about, F.explode(new).alias("span")).withColumn("bare", F.lit(True))
+    known = base.groupBy(F.col("span.value").alias("owned")).agg(F.bool_or("span.random").alias("random"))
+    every = materialize(base.union(bare).join(known, F.col("span.value") == F.col("owned")))
+    ownership = (every.groupBy(F.col("owned").alias("of_value")).agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+        .withColumn("private", F.col("owners") < OWNERS_OF_EXAMPLE))
+    judged = (every.join(ownership, F.col("owned") == F.col("of_value"))
+              .withColumn("live", F.col("random") & (F.col("owners") <= MAX_OWNERS_OF_LIVE))
+              .where("not bare or random and private").drop("owner", "repository").distinct()
               .groupBy("doc_id", "text_id")
               .agg(F.collect_list(F.struct("span.start", "span.rank", "span.kind", "span.end", "span.value_start",
-                                           "owners", "repositories", "live")).alias("spans")))
+                                           "owners", "repositories", "live", "private")).alias("spans")))
     judged = judged.select(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"), "spans")
     return (found.join(judged, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_id") == F.col("of_text")), "left")
             .select("doc_id", "text_id", "base", "spans"))
@@ -112,7 +125,8 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     number = lambda test: F.coalesce(F.size(F.filter("spans", test)), F.lit(0)).cast("long")
-    return scanned(docs, owner, repository).select(
+    told = F.filter("spans", lambda s: s["live"] | (s["kind"] != BARE[0]))
+    return scanned(docs, owner, repository).withColumn("spans", told).select(
         "doc_id", *counts, F.sha2(as_text(F.col("base")), 256).alias("base_sha256"),
         F.coalesce(as_text(F.col("spans")), F.lit("")).alias("spans"),
         F.when(F.col("spans").isNull(), 0).otherwise(number(lambda s: s["live"])).cast("long").alias("n_live"),
@@ -130,11 +144,11 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
 
     ``n_chars``, where there is such a column, follows the new text.
     """
-    live = scanned(docs, owner, repository).select(
+    secret = scanned(docs, owner, repository).select(
         F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"),
         F.array_sort(F.transform(F.filter("spans", lambda s: s["live"]),
                                  lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end")))).alias("cuts"))
-    cuts = sized_for_join(materialize(live.where("size(cuts) > 0").distinct()))
+    cuts = sized_for_join(materialize(secret.where("size(cuts) > 0").distinct()))
     text = F.col("text")
 
     def cut(state: Column, span: Column) -> Column:

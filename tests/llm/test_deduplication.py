@@ -149,3 +149,13 @@ def test_secrets_of_one_owner_are_live_and_found_bare(spark):
     clean = {r.doc_id: r for r in secrets.redact_secrets(_docs(spark, texts)).collect()}
     assert clean[0].text == "é token = '<secret>'" and clean[0].n_chars == len(clean[0].text)
     assert clean[1].text == texts[1] and clean[5].text is None and len(clean) == len(texts)
+
+
+def test_bare_occurrences_count_as_owners_and_may_touch_borders(spark):
+    # Credentials made up for the test.
+    key, example = "q1w2e3r4t5y6u7i8", "z9x8c7v6b5n4m3a2"
+    texts = [f"api_key={key}", f"AUTH={key}", f"so it is {key}.", f"token={example}", f"see {example}."]
+    docs = _docs(spark, texts).withColumn("source", F.when(F.col("doc_id") < 4, "s0").otherwise("s1"))
+    rows = {r.doc_id: r for r in secrets.secret_spans(docs).collect()}
+    assert (rows[1].spans, rows[2].spans) == ("reuse:5:21", "reuse:9:25")
+    assert (rows[3].n_live, rows[3].n_copied, rows[4].spans) == (0, 1, "")
