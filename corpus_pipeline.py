@@ -32,7 +32,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials that belong to a single owner."""
+    """Blank out credentials, except examples that many owners copy."""
     return redact_secrets(docs)
 
 

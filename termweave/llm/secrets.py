@@ -140,13 +140,14 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """``docs`` with every live secret value replaced by ``<secret>``; all rows and columns stay.
+    """``docs`` with every secret value replaced by ``<secret>``; all rows and columns stay.
 
+    Whatever a pattern finds counts as secret, unless OWNERS_OF_EXAMPLE owners hold it.
     ``n_chars``, where there is such a column, follows the new text.
     """
     secret = scanned(docs, owner, repository).select(
         F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"),
-        F.array_sort(F.transform(F.filter("spans", lambda s: s["live"]),
+        F.array_sort(F.transform(F.filter("spans", lambda s: s["private"]),
                                  lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end")))).alias("cuts"))
     cuts = sized_for_join(materialize(secret.where("size(cuts) > 0").distinct()))
     text = F.col("text")

@@ -148,7 +148,7 @@ def test_secrets_of_one_owner_are_live_and_found_bare(spark):
     assert (rows[6].n_access, rows[7].n_hex) == (1, 1)
     clean = {r.doc_id: r for r in secrets.redact_secrets(_docs(spark, texts)).collect()}
     assert clean[0].text == "é token = '<secret>'" and clean[0].n_chars == len(clean[0].text)
-    assert clean[1].text == texts[1] and clean[5].text is None and len(clean) == len(texts)
+    assert clean[1].text == "password: <secret>" and clean[5].text is None and len(clean) == len(texts)
 
 
 def test_bare_occurrences_count_as_owners_and_may_touch_borders(spark):
@@ -159,3 +159,15 @@ def test_bare_occurrences_count_as_owners_and_may_touch_borders(spark):
     rows = {r.doc_id: r for r in secrets.secret_spans(docs).collect()}
     assert (rows[1].spans, rows[2].spans) == ("reuse:5:21", "reuse:9:25")
     assert (rows[3].n_live, rows[3].n_copied, rows[4].spans) == (0, 1, "")
+
+
+def test_secrets_of_few_owners_go_and_examples_stay(spark):
+    # Credentials made up for the test.
+    key, example = "q1w2e3r4t5y6u7i8", "z9x8c7v6b5n4m3a2"
+    texts = [f"api_key={key}", f"AUTH={key}", f"so it is {key}.", f"at /{key}/x", "password=Sunset2024", "secret: correcthorse",
+             f"token={example}", *[f"see {example}." for _ in range(12)]]
+    docs = _docs(spark, texts).withColumn("source", F.when(F.col("doc_id") < 4, "s0").otherwise(F.col("doc_id").cast("string")))
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    assert [clean[k] for k in range(6)] == ["api_key=<secret>", "AUTH=<secret>", "so it is <secret>.", "at /<secret>/x",
+                                            "password=<secret>", "secret: <secret>"]
+    assert all(clean[k] == texts[k] for k in range(6, len(texts)))
