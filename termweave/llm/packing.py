@@ -22,7 +22,7 @@ from termweave.llm.tables import lower_ascii, materialize, read_table, whole_tex
 CAPACITY = 8192
 # Documents in a block, in expectation; each block leaves a few bins partly filled.
 BLOCK_DOCUMENTS = 5000
-PACKED = "doc_id long, piece int, start long, n_chars long, bin_id long, bin_start long, source string, cluster long"
+PACKED = "doc_id long, piece int, start long, n_chars long, bin_id long, bin_start long, source string, cluster long, text_id long"
 
 
 def best_fit(sizes: list[int], marks: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -52,49 +52,63 @@ def best_fit(sizes: list[int], marks: list[int], capacity: int) -> list[tuple[in
     return placed
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_layout(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source) into bins of ``capacity`` code points.
 
     Returns one row for each piece of a text: doc_id, piece (from 0), start and
     n_chars of the piece in the text, bin_id, bin_start (where it begins in the
-    bin), source and cluster (texts equal but for the case of A-Z share it). A
+    bin), source, cluster (texts equal but for the case of A-Z share it) and
+    text_id (a hash of the text). A
     text longer than a bin fills whole bins alone, and its rest is packed like
     any other. An empty or null text has one piece of no length and no bin. A
     row without a source conflicts with no source.
     """
     text = whole_text()
     items = materialize(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                                    F.length(text).cast("long").alias("size"), F.xxhash64(lower_ascii(text)).alias("cluster")))
+                                    F.length(text).cast("long").alias("size"), F.xxhash64(lower_ascii(text)).alias("cluster"),
+                                    F.xxhash64(text).alias("text_id")))
     blocks = max(1, items.count() // BLOCK_DOCUMENTS)
     block = F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(blocks))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "cluster", "source"], ignore_index=True)
+        rows = rows.sort_values(["doc_id", "cluster", "source", "text_id"], ignore_index=True)
         number = int(rows["block"].iloc[0]) << 32
         repeated = {c for c, n in Counter(rows["cluster"].tolist()).items() if n > 1}
         bits: dict = {}
         out, rest = [], []
-        for doc_id, source, size, cluster in zip(*(rows[c].tolist() for c in ("doc_id", "source", "size", "cluster"))):
+        for doc_id, source, size, cluster, text_id in zip(*(rows[c].tolist() for c in ("doc_id", "source", "size", "cluster", "text_id"))):
             doc_id = None if doc_id != doc_id else doc_id
             marks = 0 if source is None else 1 << bits.setdefault(("source", source), len(bits))
             if cluster in repeated:
                 marks |= 1 << bits.setdefault(("cluster", cluster), len(bits))
             for piece in range(size // capacity):
-                out.append((doc_id, piece, piece * capacity, capacity, number, 0, source, cluster))
+                out.append((doc_id, piece, piece * capacity, capacity, number, 0, source, cluster, text_id))
                 number += 1
             if size % capacity:
-                rest.append((marks, (doc_id, size // capacity, size - size % capacity, size % capacity), (source, cluster)))
+                rest.append((marks, (doc_id, size // capacity, size - size % capacity, size % capacity), (source, cluster, text_id)))
             elif not size:
-                out.append((doc_id, 0, 0, 0, None, None, source, cluster))
+                out.append((doc_id, 0, 0, 0, None, None, source, cluster, text_id))
         places = best_fit([r[1][3] for r in rest], [r[0] for r in rest], capacity)
         out += [(*piece, number + bin_, start, *about) for (_, piece, about), (bin_, start) in zip(rest, places)]
         names = [field.split()[0] for field in PACKED.split(", ")]
-        kinds = {n: "Int64" for n in ("doc_id", "start", "n_chars", "bin_id", "bin_start", "cluster")}
+        kinds = {n: "Int64" for n in ("doc_id", "start", "n_chars", "bin_id", "bin_start", "cluster", "text_id")}
         return pd.DataFrame(out, columns=names, dtype=object).astype(kinds | {"piece": "int32"})
 
     return items.withColumn("block", block).groupBy("block").applyInPandas(pack, PACKED)
 
 
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The layout of ``docs`` in bins of ``capacity`` code points, with the ``text`` of every piece."""
+    keys = ["doc_id", "source", "text_id"]
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64(whole_text()).alias("text_id"),
+                        whole_text().alias("text")).dropDuplicates(keys)  # equal rows have a layout each, but one text
+    named = texts.select(*[F.col(k).alias(f"of_{k}") for k in keys], F.col("text").alias("whole"))
+    layout = pack_layout(docs, capacity)
+    same = [layout[k].eqNullSafe(named[f"of_{k}"]) for k in keys]
+    return layout.join(named, same).select(*[c for c in layout.columns if c != "text_id"], F.substring(
+        "whole", (F.col("start") + 1).cast("int"), F.col("n_chars").cast("int")).alias("text"))
+
+
 def pack_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_layout(read_table(spark, data_dir, "documents")).drop("text_id")

@@ -132,6 +132,16 @@ def test_packing_covers_every_text_without_conflicts(spark):
         assert len({r.source for r in held}) == len({r.cluster for r in held}) == len(held)
 
 
+def test_packed_pieces_hold_their_text(spark):
+    docs = _docs(spark, [*_varied(), "😀b" * 600])
+    rows = packing.pack_documents(docs.union(docs.where("doc_id = 8")), capacity=500).collect()
+    pieces = {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        pieces[r.doc_id] = pieces.get(r.doc_id, "") + r.text
+    # The ninth row is there twice, and so is its text.
+    assert pieces == {r.doc_id: (r.text or "") * (1 + (r.doc_id == 8)) for r in docs.collect()}
+
+
 # Credentials made up for the tests.
 LIVE, SHARED = "a1b2c3d4e5f60718", "ffeeddccbbaa0099"
 
