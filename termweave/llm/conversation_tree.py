@@ -151,7 +151,7 @@ def rank_list(arcs: DataFrame, near: list[str]) -> DataFrame:
     that no arc has), the three columns to sum and ``near``, by which arcs that follow each other lie close.
     Arcs in one task are joined to runs there, and only the heads of runs go on to the next round. From the
     second round on, every arc either stays at its own name or moves to that of the arc after it, so a
-    quarter of the heads goes in each round, however the list is laid out.
+    quarter of the heads goes in each round, however the list is laid out. One task ranks the last BLOCK_ARCS.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = [batch for batch in batches if len(batch)]
@@ -172,7 +172,8 @@ def rank_list(arcs: DataFrame, near: list[str]) -> DataFrame:
         if count == 1:
             break
         stays = F.xxhash64("x", "y", F.lit(len(levels))) % 2 == 0
-        placed = heads.repartition(count // BLOCK_ARCS + 1, F.when(stays, F.col("x")).otherwise(F.col("next_x")))
+        placed = heads.repartition(1) if count <= BLOCK_ARCS else heads.repartition(
+            count // BLOCK_ARCS + 1, F.when(stays, F.col("x")).otherwise(F.col("next_x")))
     if not levels:
         return arcs.select("x", "y", "arcs", "leaves", "saved")
     sums = levels.pop().select("x", "y", "arcs", "leaves", "saved")
