@@ -289,3 +289,44 @@ def answered_topn_requests_sql() -> str:
 SELECT s.request_id, r.rank::BIGINT AS rank, r.word AS term, r.total_frequency
 FROM sized s JOIN ranked r ON s.valid AND (s.n_value IS NULL OR r.rank <= s.n_value)
 """
+
+# Only the newest record of each document, and its words.
+LATEST_POSTINGS_SQL = CORPUS_TOKENS_CTE + r"""
+, latest AS (
+  SELECT folder, name, content FROM docs WHERE content IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY folder, name
+                             ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC, topic DESC) = 1
+), latest_runs AS (
+  SELECT folder, name, unnest(regexp_extract_all(lower(replace(content, chr(304), 'i' || chr(775))), '[\p{L}\p{N}_]+')) AS word
+  FROM latest
+)
+SELECT word, folder, name, count(*)::BIGINT AS "count" FROM latest_runs
+WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN (SELECT word FROM stop_words)
+GROUP BY ALL
+"""
+
+# Every document that holds an asked word is scored; the first ten stay.
+RELEVANT_DOCUMENTS_SQL = CORPUS_TOKENS_CTE + r"""
+, asked AS (
+  SELECT DISTINCT request_id, word FROM (
+    SELECT request_id, unnest(regexp_extract_all(lower(replace(term, chr(304), 'i' || chr(775))), '[\p{L}\p{N}_]+')) AS word
+    FROM search_requests)
+  WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN (SELECT word FROM stop_words)
+), lengths AS (
+  SELECT folder, name, sum("count") AS length FROM postings GROUP BY ALL
+), corpus AS (
+  SELECT count(*) AS documents, avg(length) AS average FROM lengths
+), holding AS (
+  SELECT word, count(*) AS holding FROM postings GROUP BY word
+), scores AS (
+  SELECT request_id, p.folder, p.name,
+         round(sum(ln(1 + (documents - holding + 0.5) / (holding + 0.5))
+                   * 2.2 * "count" / ("count" + 0.3 + 0.9 * length / average)), 9) AS score
+  FROM asked JOIN postings p USING (word) JOIN holding USING (word)
+  JOIN lengths l ON l.folder IS NOT DISTINCT FROM p.folder AND l.name IS NOT DISTINCT FROM p.name, corpus
+  GROUP BY ALL
+)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, folder NULLS FIRST, name NULLS FIRST)::BIGINT AS rank,
+       folder, name, score
+FROM scores QUALIFY rank <= 10
+"""

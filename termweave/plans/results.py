@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import snapshots as S
+from termweave.operators.delays import commit_times
 from termweave.operators.ranking import number_rows
 from termweave.operators.search import validate_term
 from termweave.plans import tables
@@ -78,7 +79,8 @@ def changed_totals_between(spark: SparkSession, data_dir: str, t1=None, t2=None)
     log = tables.total_records(spark, data_dir)
     if t1 is None or t2 is None:
         lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).collect()[0]
-        t1 = t1 if t1 is not None else lo + (hi - lo) / 2
+        if lo is not None:  # an empty log has no time to compare
+            t1 = t1 if t1 is not None else lo + (hi - lo) / 2
         t2 = t2 if t2 is not None else hi
     return S.changed_totals_between(log, t1, t2)
 
@@ -87,3 +89,8 @@ def snapshot_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words whose latest total disagrees with their latest posting list."""
     return S.snapshot_consistency(tables.index_records(spark, data_dir),
                                   tables.total_records(spark, data_dir))
+
+
+def indexing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each record of the document log was first committed, and how long it waited."""
+    return commit_times(tables.doc_records(spark, data_dir), tables.index_commits(spark, data_dir))

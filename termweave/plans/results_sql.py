@@ -111,3 +111,14 @@ SELECT coalesce(tot.word, idx.word) AS word, tot.snapshot_total, idx.index_total
 FROM tot FULL OUTER JOIN idx ON tot.word = idx.word
 WHERE tot.snapshot_total IS DISTINCT FROM idx.index_total
 """
+
+# Every record beside all commits that took it.
+FIRST_COMMITS_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM doc_records)
+SELECT *, (epoch_us(committed_at) - epoch_us("timestamp")) / 1e6 AS delay_seconds FROM (
+  SELECT r.topic, r."partition", r."offset", r."timestamp",
+         arg_min(c.commit_id, (c.committed_at, c.commit_id)) AS commit_id, min(c.committed_at) AS committed_at
+  FROM recs r LEFT JOIN index_commits c
+    ON c."partition" = r."partition" AND r."offset" BETWEEN c.first_offset AND c.last_offset
+  GROUP BY r.topic, r."partition", r."offset", r."timestamp")
+"""

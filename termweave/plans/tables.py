@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import schemas
+from termweave.sources import stored
 from termweave.sources.logs import read_record_log
 from termweave.sources.stopwords import read_stop_words
 
@@ -41,3 +42,16 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TOPN_REQUESTS).parquet(table_path(data_dir, "topn_requests"))
+
+
+def index_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.INDEX_COMMITS).parquet(table_path(data_dir, "index_commits"))
+
+
+def report(spark: SparkSession, rows: DataFrame, location: str | None, name: str) -> None:
+    """Store what a job could not take or answer as table ``name`` at its location.
+
+    Without a location of its own, the job's report goes to a new folder below the
+    session's shared checkpoint folder.
+    """
+    stored.commit(spark, rows, f"{location or stored.new_location(spark, 'reports')}/{name}")

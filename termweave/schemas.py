@@ -26,6 +26,15 @@ UPLOADS = T.StructType([
     T.StructField("uploaded_at", T.TimestampType(), True),
 ])
 
+# Offsets of the document log that each run of the indexer took.
+INDEX_COMMITS = T.StructType([
+    T.StructField("commit_id", T.LongType(), True),
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("first_offset", T.LongType(), True),
+    T.StructField("last_offset", T.LongType(), True),
+    T.StructField("committed_at", T.TimestampType(), True),
+])
+
 STOP_WORDS = T.StructType([
     T.StructField("word", T.StringType(), True),
     T.StructField("lang", T.StringType(), True),

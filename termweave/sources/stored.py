@@ -2,9 +2,8 @@
 
 A table location holds immutable version folders ``v-<n>`` and a ``_commits``
 folder with one small marker per committed version. A writer first writes the
-whole version, then creates its marker with ``overwrite=false``, which is
-atomic on HDFS and on local and POSIX file systems; readers take the highest
-marker. So readers never see a half-written table, and two writers racing for
+whole version, then renames a finished marker into place without overwriting,
+which is one step on HDFS; readers take the highest marker. So readers never see a half-written table, and two writers racing for
 the same version number cannot both commit. Old versions stay readable.
 """
 
@@ -12,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.session import checkpoint_dir
 
@@ -69,6 +70,20 @@ def commit(spark: SparkSession, df: DataFrame, location: str, sort_by: list[str]
     return version
 
 
+def commit_manifest(spark: SparkSession, location: str, text: str, expected: int | None) -> int:
+    """Make ``text`` the next version's marker, unless the current version is no longer ``expected``."""
+    version = 0 if expected is None else expected + 1
+    if current_version(spark, location) != expected or not _create_marker(spark, _marker_path(location, f"{version:010d}"), text):
+        raise RuntimeError(f"another writer committed to {location} after version {expected}")
+    return version
+
+
+def read_manifest(spark: SparkSession, location: str) -> tuple[int | None, str | None]:
+    """The current version and its marker's text; None for both if nothing is committed."""
+    version = current_version(spark, location)
+    return version, None if version is None else _read_text(spark, _marker_path(location, f"{version:010d}"))
+
+
 def read_current(spark: SparkSession, location: str, schema=None) -> DataFrame:
     version = current_version(spark, location)
     if version is None:
@@ -111,17 +126,29 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _create_marker(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a marker file; False when it already exists (someone committed first)."""
+    """Create a marker file; False when it already exists (someone committed first).
+
+    The text is written under another name first, so a marker is there in whole or
+    not at all, whenever its writer stops.
+    """
     fs, jvm = _fs(spark, path)
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop = jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
     if fs.exists(target):
         return False
-    try:
-        stream = fs.create(target, False)
-    except Exception:
-        return False
+    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
+    no_overwriting = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context = hadoop.FileContext.getFileContext(fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), no_overwriting)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
     return True
 
 
@@ -174,13 +201,18 @@ def committed_parts(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def read_committed(spark: SparkSession, folder: str, schema=None, parts=None) -> DataFrame:
-    """Rows of the committed parts (all, or the named ones), with the part column."""
+    """Rows of the committed parts (all, or the named ones), with the part column.
+
+    With a ``schema``, a folder without committed parts has no rows; their parts are micro-batches.
+    """
     committed = committed_parts(spark, folder)
     if parts is not None:
         wanted = {str(p) for p in parts}
         committed = {k: v for k, v in committed.items() if k in wanted}
     if not committed:
-        raise FileNotFoundError(f"nothing committed under {folder}")
+        if schema is None:
+            raise FileNotFoundError(f"nothing committed under {folder}")
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
     reader = spark.read.option("basePath", folder)
     if schema is not None:
         reader = reader.schema(schema)

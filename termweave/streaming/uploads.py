@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.operators import uploads as U
+from termweave.operators.encoding import as_log_records
 from termweave.sources import stored
 from termweave.schemas import DOCUMENTS
 
@@ -31,7 +32,8 @@ def start_upload_stream(uploads: DataFrame, location: str, checkpoint: str,
             batch.write.format("noop").mode("overwrite").save()
             return
         candidates = U.upload_candidates(batch)
-        records = U.log_records(U.document_records(U.accepted_documents(candidates)))
+        records = as_log_records(U.document_records(U.accepted_documents(candidates)), "doc-uploads", batch_id,
+                                 keep=("upload_id", "ordinal"))
         stored.write_once(spark, candidates.where(F.col("failed")).select("request_id").distinct(),
                           f"{location}/{REJECTED}", batch_id, "batch_id")
         written = stored.write_once(spark, records, f"{location}/{LOG}", batch_id, "batch_id")

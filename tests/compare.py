@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["doc_records", "stop_words", "uploads", "index_records", "total_records",
-          "search_requests", "topn_requests"]
+          "search_requests", "topn_requests", "index_commits"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -51,3 +51,12 @@ def test_unkeyed_as_of_matches_brute_force(spark):
         cands = [(t, b) for t, b in rights if t <= lt]
         want[lid] = max(cands)[1] if cands else None
     assert got == want
+
+
+def test_live_answers_count_copied_index_records_once(spark):
+    from termweave.operators.requests import live_search_answers
+    from termweave.schemas import RECORD_LOG, SEARCH_REQUESTS
+    at = dt.datetime(2024, 1, 1)
+    record = (bytearray(b"king"), bytearray(b'{"documents":[{"folder":"f","name":"a","count":2}]}'), "index-results", 0, 1, at, 0)
+    answers = live_search_answers(spark.createDataFrame([(1, "king", at)], SEARCH_REQUESTS), spark.createDataFrame([record] * 2, RECORD_LOG))
+    assert [tuple(r) for r in answers.collect()] == [(1, 1, "f", "a", 2)]

@@ -65,3 +65,44 @@ def test_write_once_keeps_the_first_part(spark, scratch):
               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {0: 2, 1: 1}
     assert sorted(stored.committed_parts(spark, folder)) == ["0", "1"]
+
+
+def test_a_writer_that_stops_leaves_no_marker(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "stopped")
+    stored.commit(spark, spark.range(3), folder)
+    with monkeypatch.context() as patched:
+        patched.setattr(stored, "bytearray", lambda *_: (_ for _ in ()).throw(OSError("stopped")), raising=False)
+        with pytest.raises(OSError):
+            stored.commit(spark, spark.range(5), folder)
+    assert stored.current_version(spark, folder) == 0 and stored.read_current(spark, folder).count() == 3
+    assert stored.commit(spark, spark.range(5), folder) == 1
+
+
+def test_compaction_leaves_out_what_lands_meanwhile(spark, scratch, monkeypatch):
+    from termweave.streaming import indexing as IX
+    location = os.path.join(scratch, "index")
+    segment = _postings(spark, [("king", "plays", "a.txt", 1)])
+    write = lambda batch: stored.write_once(spark, segment, f"{location}/{IX.SEGMENTS}", batch, "batch_id")
+    write(0)
+    current = IX.stream_postings
+
+    def after_another_batch(*args):
+        write(1)
+        return current(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(IX, "stream_postings", after_another_batch)
+        IX.compact_index(spark, location)
+    assert [r["count"] for r in IX.stream_postings(spark, location).collect()] == [2]
+
+
+def test_jobs_on_empty_logs_give_no_rows(spark, scratch):
+    from termweave import schemas
+    from termweave.plans import maintenance, results
+    from termweave.streaming import indexing as IX
+    for name, schema in (("doc_records", schemas.RECORD_LOG), ("total_records", schemas.RECORD_LOG),
+                         ("index_commits", schemas.INDEX_COMMITS), ("stop_words", schemas.STOP_WORDS)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (maintenance.merge_new_load, maintenance.index_latest_versions, results.changed_totals_between, results.indexing_delays):
+        assert job(spark, scratch).count() == 0
+    assert IX.stream_postings(spark, f"{scratch}/none").count() == IX.published_totals(spark, f"{scratch}/none").count() == 0

@@ -170,6 +170,7 @@ def test_fail_mode_raises_and_skip_mode_lists(spark):
 
 def test_publish_round_trips_through_the_document_log(spark, scratch):
     from termweave.operators.documents import parse_document_records
+    from termweave.sources.logs import read_record_log
     rows = [(1, 1, "ok.txt", "Grüße\tand ﻿more".encode()), (2, 1, "bad.txt", b"\xff"),
             (3, 2, "good.tar.gz", _tar([("r/s/a.txt", "file", b"alpha")])),
             (4, 3, "broken.tar.gz", b"nope"), (5, 3, "lost.txt", b"lost")]
@@ -177,15 +178,19 @@ def test_publish_round_trips_through_the_document_log(spark, scratch):
     rejected = U.publish(df, f"{scratch}/log")
     assert sorted((r.upload_id, r.reason) for r in rejected.collect()) == \
         [(2, "invalid_utf8"), (4, "unreadable_archive"), (5, "request_failed")]
-    published = spark.read.parquet(f"{scratch}/log")
-    docs = published.select(
-        F.lit("t").alias("topic"), F.lit(0).alias("partition"),
-        (F.col("upload_id") * 1000 + F.col("ordinal")).alias("offset"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
-    parsed = parse_document_records(docs).select("folder", "name", "content").collect()
-    assert sorted(tuple(r) for r in parsed) == [("N/A", "ok.txt", "Grüße\tand ﻿more"),
-                                                ("s", "a.txt", "alpha")]
+    log = read_record_log(spark, f"{scratch}/log")
+    sent = [("N/A", "ok.txt", "Grüße\tand \ufeffmore"), ("s", "a.txt", "alpha")]
+    assert sorted(tuple(r) for r in parse_document_records(log).select("folder", "name", "content").collect()) == sent
+    U.publish(df, f"{scratch}/log")  # the same files again are records of their own
+    again = parse_document_records(read_record_log(spark, f"{scratch}/log"))
+    assert sorted(tuple(r) for r in again.select("folder", "name", "content").collect()) == sorted(sent * 2)
+
+
+def test_upload_without_files_is_an_error(spark, scratch):
+    none = spark.createDataFrame([], UPLOADS)
+    for refused in (lambda: U.ingest(none), lambda: U.publish(none, f"{scratch}/log")):
+        with pytest.raises(U.NoFilesError):
+            refused()
 
 
 def test_executors_need_no_installed_package(tmp_path):
