@@ -54,7 +54,7 @@ class WordHashes(dict):
 class Shingler:
     """Turns texts into sorted sets of 64-bit shingle hashes, remembering the hashes of words."""
 
-    def __init__(self, remembered: int = 500_000):
+    def __init__(self, remembered: int = 60_000):
         self.words = WordHashes()
         self.remembered = remembered
         self.factors = [pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(WORDS)]
@@ -120,17 +120,25 @@ def set_name(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to hold their sets in memory."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def shingle_signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, bands) for each row; equal sets have equal set_id, empty ones no band."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, order = Shingler(), borrowing_order()
-        for batch in batches:
-            sets = [shingler.shingles(t) for t in batch["text"].to_pylist()]
-            bands = [band_keys(signature(s, order)) if len(s) else s for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_name(s) for s in sets], pa.binary()), list_column(bands)],
-                ["doc_id", "n_shingles", "set_id", "bands"])
+        for batch in in_parts(batches):
+            signed = []  # of each set only this is kept
+            for text in batch["text"]:
+                found = shingler.shingles(text.as_py())
+                signed.append((len(found), set_name(found), band_keys(signature(found, order)) if len(found) else found))
+            sizes, names, bands = zip(*signed)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), list_column(bands)],
+                                             ["doc_id", "n_shingles", "set_id", "bands"])
 
     return (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
             .mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>"))
@@ -146,7 +154,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """(set_id, shingles, bits) for each row of ``docs``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingler.shingles(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.binary()), list_column(sets),
                                               list_column([parities(s) for s in sets])], ["set_id", "shingles", "bits"])

@@ -106,10 +106,14 @@ class PieceModel:
 
 
 class PieceCoder(dict):
-    """Encodes and decodes whole texts; as a mapping, remembers the pieces of each word."""
+    """Encodes and decodes whole texts; as a mapping, remembers the pieces of each word.
+
+    When it is full, its words move to ``older``, from where those still in use come back.
+    """
 
     def __init__(self, model: PieceModel, remembered: int = 300_000):
         super().__init__()
+        self.older: dict[str, list[int]] = {}
         self.pieces, self.byte_ids, self.remembered = model.pieces, model.byte_ids, remembered
         self.base, self.check, self.value = (a.tolist() for a in (model.trie.base, model.trie.check, model.trie.value))
         self.scores = model.scores.tolist()
@@ -117,7 +121,7 @@ class PieceCoder(dict):
         self.unknown = min(used, default=0.0) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> list[int]:
-        found = self[word] = self.viterbi(word.replace(" ", MARKER).encode("utf-8", "surrogatepass"))
+        found = self[word] = self.older.pop(word, None) or self.viterbi(word.replace(" ", MARKER).encode("utf-8", "surrogatepass"))
         return found
 
     def viterbi(self, word: bytes) -> list[int]:
@@ -154,7 +158,8 @@ class PieceCoder(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of the text, which is read with one blank before it; none for an empty text."""
-        if len(self) > self.remembered:
+        if len(self) > self.remembered // 2:
+            self.older = dict(self)
             self.clear()
         words = re.findall(" +[^ ]*", " " + text) if text else []
         return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
