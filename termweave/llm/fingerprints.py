@@ -4,8 +4,8 @@ The lexicon keeps terms whose inverse document frequency lies in a band: neither
 so common that every text has them, nor so rare that they may be typing errors.
 It is cut at random into subsets; a text gets one hash for each subset, over its
 distinct terms there. Together the subsets hold the whole lexicon. Equal texts
-agree in all of them, edited ones in those that the edit left alone. Long texts
-use more and smaller subsets, so that a hash covers a term or two at any length.
+agree in all of them, edited ones in those that the edit left alone. Texts with many
+lexicon terms use more and smaller subsets, so that a hash covers a term or two.
 Everything runs as built-in Spark functions.
 """
 
@@ -79,7 +79,7 @@ def subset_hashes(terms: Column, subsets: Column) -> Column:
 def fingerprints(docs: DataFrame, lexicon: DataFrame, texts: tuple[str, ...] = ("text",)) -> DataFrame:
     """Replace each column named in ``texts`` by its fingerprint; rows and other columns stay.
 
-    A fingerprint is the row of its subsets' hashes. A text without a lexicon
+    A fingerprint is the row of its subsets' hashes. Texts with the same lexicon terms have the same one. A text without a lexicon
     term, null and empty ones included, is named by a hash of the whole text instead.
     """
     others = [c for c in docs.columns if c not in texts]
@@ -91,14 +91,12 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, texts: tuple[str, ...] = (
         found = F.filter(f"terms{k}", lambda t: F.array_contains(F.get("_lexicon", F.pmod(t, F.col("_places")).cast("int")), t))
         return F.sort_array(F.array_distinct(F.transform(found, lambda t: F.hash(t))))
 
-    def subsets(k: int) -> Column:
-        return F.greatest(F.lit(SUBSETS), F.pow(2, F.ceil(F.log2(F.size(f"terms{k}") + 1)))).cast("long")
-
     held = read.crossJoin(F.broadcast(lexicon_table(lexicon))).select("row", *[
-        column for k in range(len(texts)) for column in (f"id{k}", subsets(k).alias(f"subsets{k}"), known(k).alias(f"known{k}"))])
+        column for k in range(len(texts)) for column in (f"id{k}", known(k).alias(f"known{k}"))])
 
     def named(k: int) -> Column:
-        hashes = subset_hashes(F.col(f"known{k}"), F.col(f"subsets{k}"))
+        subsets = F.greatest(F.lit(SUBSETS), F.pow(2, F.ceil(F.log2(F.size(f"known{k}") + 1)))).cast("long")
+        hashes = subset_hashes(F.col(f"known{k}"), subsets)
         return F.when(F.size(f"known{k}") > 0, hashes).otherwise(F.concat(F.lit("text:"), F.hex(f"id{k}")))
 
     return held.select("row.*", *[named(k).alias(name) for k, name in enumerate(texts)])
@@ -116,14 +114,17 @@ def halved(hashes: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1: the share of equal hashes among subsets that either text uses.
 
-    Texts of which one has twice as many subsets are compared in the coarser
-    division; those further apart in length are not alike.
+    Texts with different numbers of subsets are compared in the coarser division.
     """
     a, b = F.split(one, ","), F.split(other, ",")
-    left = F.when(F.size(a) == 2 * F.size(b), halved(a)).otherwise(a)
-    right = F.when(F.size(b) == 2 * F.size(a), halved(b)).otherwise(b)
-    near = (F.size(a) == F.size(b)) | (F.size(a) == 2 * F.size(b)) | (F.size(b) == 2 * F.size(a))
+
+    def divided_like(hashes: Column, coarser: Column) -> Column:
+        halvings = F.greatest(F.round(F.log2(F.size(hashes) / F.size(coarser))).cast("int"), F.lit(0))
+        return F.aggregate(F.array_repeat(F.lit(0), halvings), hashes, lambda finer, _: halved(finer))
+
+    left, right = divided_like(a, b), divided_like(b, a)
+    texts = one.startswith("text:") | other.startswith("text:")
     same = F.filter(F.zip_with(left, right, lambda x, y: F.when((x != "") | (y != ""), x == y)), lambda equal: equal.isNotNull())
     share = F.aggregate(same, F.struct(F.lit(0).alias("equal"), F.lit(0).alias("used")), lambda n, equal: F.struct(
         (n["equal"] + equal.cast("int")).alias("equal"), (n["used"] + 1).alias("used")), lambda n: n["equal"] / F.greatest(n["used"], F.lit(1)))
-    return F.when(one == other, 1.0).when(near, share).otherwise(0.0).cast("double")
+    return F.when(one == other, 1.0).when(texts, 0.0).otherwise(share).cast("double")

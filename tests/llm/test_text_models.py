@@ -127,3 +127,27 @@ def test_main_text_of_generated_pages_and_of_odd_ones(spark):
     rows = html_text.extract_main_text(spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "<<a")],
                                                              "page_id long, url string, html string"), labeller).collect()
     assert [r.text for r in rows][:2] == ["A&B c d e", ""] and len(rows) == 3
+
+
+def test_fingerprints_follow_lexicon_terms_alone(spark):
+    words = [f"term{k}" for k in range(300)]
+    texts = {1: words[:20], 2: words[:20] + [f"filler{k}" for k in range(400)], 3: words, 4: words[:280] + words[:5], 5: ["filler1"]}
+    docs = spark.createDataFrame([(k, " ".join(t), "x") for k, t in texts.items()], "doc_id long, text string, row string")
+    lexicon = spark.createDataFrame([(w,) for w in words], "word string").select(F.xxhash64("word").alias("term"))
+    prints = {r.doc_id: r.text for r in fingerprints.fingerprints(docs, lexicon).collect()}
+    assert prints[1] == prints[2] != prints[3] and prints[5].startswith("text:")
+
+    def coarser(hashes: list[str]) -> list[str]:
+        pairs = zip(hashes[::2], hashes[1::2])
+        return [a or b if not (a and b) else f"{int(a, 16) ^ int(b, 16):04X}" for a, b in pairs]
+
+    def plain_likeness(a: str, b: str) -> float:
+        a, b = sorted((a.split(","), b.split(",")), key=len)
+        while len(b) > len(a):
+            b = coarser(b)
+        used = [(x, y) for x, y in zip(a, b) if x or y]
+        return sum(x == y for x, y in used) / len(used)
+
+    pairs = [(prints[a], prints[b]) for a, b in ((1, 3), (3, 1), (3, 4), (1, 2))]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()
+    assert [round(r[0], 9) for r in rows] == [round(plain_likeness(*p), 9) for p in pairs] and rows[3][0] == 1.0
