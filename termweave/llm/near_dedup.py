@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.connected import connected_components
-from termweave.llm.tables import materialize, read_table, sized_for_join, whole_text
+from termweave.llm.tables import in_parts, materialize, read_table, sized_for_join, whole_text
 
 WORDS = 5
 # A pair at 85 % shares no band with probability (1 - 0.85^6)^32, about 3e-7; one at 80 % with 6e-5.
@@ -120,13 +120,6 @@ def set_name(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches small enough to hold their sets in memory."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
 def shingle_signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, bands) for each row; equal sets have equal set_id, empty ones no band."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

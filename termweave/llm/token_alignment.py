@@ -22,16 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.tables import read_table, sized_for_join, stored_rows
+from termweave.llm.tables import in_parts, read_table, sized_for_join, stored_rows
 
 MARKER = "▁"
 # A word begins at a blank after a visible character, where both tokenizers always cut.
 WORD = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
 # Ends merged by one piece, and code points of text handled at a time: both bound the memory of a task.
 PIECE_ENDS = 1 << 16
-SLICE_CHARACTERS = 1 << 19
+SLICE_CHARACTERS = 1 << 18
+# Words given to the library at once, which describes each at length.
+ENCODED_TOGETHER = 2_000
 # Code points of remembered words; more than this starts the memory afresh.
-REMEMBERED = 4_000_000
+REMEMBERED = 2_000_000
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "links array<struct<pair:bigint,times:int>>")
 
@@ -72,7 +74,12 @@ def byte_level_vocabulary(path: str) -> Vocabulary:
     special = set(tokenizer.get_added_tokens_decoder())
     names = {i: name for name, i in tokenizer.get_vocab().items() if i not in special}
     tokens = [bytes(stands_for[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
-    return Vocabulary(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)], tokens)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        parts = (words[at:at + ENCODED_TOGETHER] for at in range(0, len(words), ENCODED_TOGETHER))
+        return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    return Vocabulary(encode, tokens)
 
 
 def piece_vocabulary(path: str) -> Vocabulary:
@@ -220,7 +227,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = AlignedWords(byte_level_vocabulary(byte_level_path), piece_vocabulary(piece_path))
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             for part in slices(texts):
                 sums, hashes, ends, pairs, times = aligner.align(texts[part])
