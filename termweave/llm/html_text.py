@@ -26,7 +26,9 @@ from termweave.llm.training_pages import generated_page
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
+    r"|<(/?)([a-z][a-z0-9-]*+)|<[!?/][^>]*+(?:>|\Z)|[^<]++|<", re.S | re.I)
+# One step through a tag: up to its end, or past an equals sign and the quoted value behind it.
+ATTRIBUTE = re.compile(r"""[^>=]*+(?:(>)|=\s*+(?:"[^"]*+"|'[^']*+')?)""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -45,6 +47,37 @@ class TextBlock:
     linked: float  # share of its characters inside links
 
 
+def pieces_of_markup(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text, "", "", "") for each run of text and ("", slash, name, attributes) for each tag, in order.
+
+    Quotes count only around a value, that is, after an equals sign. What looks like a tag and
+    has no end is text. Every place of the page is read a few times at most.
+    """
+    at, endless, last = 0, set(), len(page)  # places inside tags from where no end was found, as from any after the last
+    while at < len(page):
+        match = MARKUP.match(page, at)
+        at = match.end()
+        if match[3]:
+            end, passed = at, []
+            while end < last and end not in endless:
+                passed.append(end)
+                step = ATTRIBUTE.match(page, end)
+                if not step:  # neither an end nor a value follows
+                    last = end
+                    continue
+                end = step.end()
+                if step[1]:
+                    break
+            else:
+                endless.update(passed)
+                yield match[0], "", "", ""
+                continue
+            yield "", match[2], match[3].lower(), page[at:end - 1]
+            at = end
+        elif match[0][0] != "<" or match[0] == "<":
+            yield match[0], "", "", ""
+
+
 def text_blocks(page: str) -> list[TextBlock]:
     """The non-empty text blocks of a page in order.
 
@@ -67,20 +100,16 @@ def text_blocks(page: str) -> list[TextBlock]:
         linked = 0
 
     path_of_block: list[str] = []
-    for match in MARKUP.finditer(page):
-        tag = match[3]
-        if tag is None:
-            piece = match[0]
-            if piece[0] != "<" or piece == "<":
-                if not parts:
-                    path_of_block = [p for t, p in zip(open_tags, path) if t not in INLINE]
-                parts.append(piece)
-                linked += len(piece) if links else 0
+    for piece, slash, tag, attributes in pieces_of_markup(page):
+        if piece:
+            if not parts:
+                path_of_block = [p for t, p in zip(open_tags, path) if t not in INLINE]
+            parts.append(piece)
+            linked += len(piece) if links else 0
             continue
-        tag = tag.lower()
         if tag not in INLINE:
             close()
-        if match[2]:
+        if slash:
             if tag in open_tags:
                 while True:
                     last = open_tags.pop()
@@ -95,7 +124,7 @@ def text_blocks(page: str) -> list[TextBlock]:
                 if not {"ul", "ol", "table", "dl"} & set(open_tags[at:]):
                     links -= open_tags[at:].count("a")
                     del open_tags[at:], path[at:]
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])) if match[4] else ""
+            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
             open_tags.append(tag)
             path.append(f"{tag} {names}".strip())
             links += tag == "a"

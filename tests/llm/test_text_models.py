@@ -151,3 +151,19 @@ def test_fingerprints_follow_lexicon_terms_alone(spark):
     pairs = [(prints[a], prints[b]) for a, b in ((1, 3), (3, 1), (3, 4), (1, 2))]
     rows = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()
     assert [round(r[0], 9) for r in rows] == [round(plain_likeness(*p), 9) for p in pairs] and rows[3][0] == 1.0
+
+
+def test_quotes_inside_tags_take_no_text():
+    texts = lambda page: [b.text for b in html_text.text_blocks(page)]
+    assert texts("<p title='it's'>Text one, don't stop.</p><p>Two.</p>") == ["Text one, don't stop.", "Two."]
+    assert texts("<p title=it's>One</p><p data-x = \"a > b\" class='c'>Two</p><p '>Three") == ["One", "Two", "Three"]
+    assert texts("<p title='open>One</p><p>Two</p>") == ["One", "Two"]
+    assert texts("1 <b 2 and 3 = 4") == ["1 <b 2 and 3 = 4"]
+
+
+def test_malformed_pages_of_a_megabyte_are_read_in_seconds():
+    import time
+    begin = time.process_time()
+    for piece, end in (('<a "', ""), ('<a ="', ""), ('<a ="', '">"'), ("<a ='", "'>'"), ("<!", ""), ("<", ""), ("<a =", "")):
+        html_text.text_blocks(piece * (1_000_000 // len(piece)) + end)
+    assert time.process_time() - begin < 60
