@@ -208,6 +208,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     model = train_language_model(docs)
     if model.families is None:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    judged = docs.withColumn("_language", predicted_language(model)).where(F.col("_language.lang_pred") != UNDETERMINED)
-    return judged.select(*[F.coalesce("lang", "_language.lang_pred").alias("lang") if c == "lang" else F.col(c)
-                           for c in docs.columns])
+    judged = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), predicted_language(model).alias("told"))
+    row, language = F.col("row"), F.col("told.lang_pred")
+    return judged.where(language != UNDETERMINED).select(
+        *[(F.coalesce(row[c], language) if c == "lang" else row[c]).alias(c) for c in docs.columns])

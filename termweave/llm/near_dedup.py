@@ -276,4 +276,4 @@ def drop_near_copies(docs: DataFrame, similar_percent: int = 80) -> DataFrame:
     """
     decisions = near_duplicates(docs, similar_percent).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     gone = materialize(decisions.where("not kept and doc_id is not null").select(F.col("doc_id").alias("gone_id")))
-    return docs.join(sized_for_join(gone), docs["doc_id"] == F.col("gone_id"), "left_anti")
+    return docs.join(sized_for_join(gone), docs["doc_id"] == gone["gone_id"], "left_anti")

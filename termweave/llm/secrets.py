@@ -100,14 +100,17 @@ def scanned(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     known = base.groupBy(F.col("span.value").alias("owned")).agg(F.bool_or("span.random").alias("random"))
     every = materialize(base.union(bare).join(known, F.col("span.value") == F.col("owned")))
     ownership = (every.groupBy(F.col("owned").alias("of_value")).agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"),
+        F.count_distinct(F.when(F.col("owner").isNull(), F.col("repository"))).alias("unowned"))
+        # A repository whose owner is unknown speaks for itself.
+        .withColumn("holders", F.col("owners") + F.col("unowned"))
         .withColumn("private", F.col("owners") < OWNERS_OF_EXAMPLE))
     judged = (every.join(ownership, F.col("owned") == F.col("of_value"))
-              .withColumn("live", F.col("random") & (F.col("owners") <= MAX_OWNERS_OF_LIVE))
+              .withColumn("live", F.col("random") & (F.col("holders") <= MAX_OWNERS_OF_LIVE))
               .where("not bare or random and private").drop("owner", "repository").distinct()
               .groupBy("doc_id", "text_id")
               .agg(F.collect_list(F.struct("span.start", "span.rank", "span.kind", "span.end", "span.value_start",
-                                           "owners", "repositories", "live", "private")).alias("spans")))
+                                           "holders", "repositories", "live", "private")).alias("spans")))
     judged = judged.select(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"), "spans")
     return (found.join(judged, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_id") == F.col("of_text")), "left")
             .select("doc_id", "text_id", "base", "spans"))
@@ -120,7 +123,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     base_sha256 (of the spans that patterns find), spans (all, as text), n_live
     (spans whose value one owner holds and that looks random) and n_copied
     (spans of values that several owners hold). A null text is an empty one and
-    has no span. Rows without an owner add none to a value's count.
+    has no span. A row without an owner counts by its repository.
     """
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
@@ -130,7 +133,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
         "doc_id", *counts, F.sha2(as_text(F.col("base")), 256).alias("base_sha256"),
         F.coalesce(as_text(F.col("spans")), F.lit("")).alias("spans"),
         F.when(F.col("spans").isNull(), 0).otherwise(number(lambda s: s["live"])).cast("long").alias("n_live"),
-        F.when(F.col("spans").isNull(), 0).otherwise(number(lambda s: s["owners"] > MAX_OWNERS_OF_LIVE))
+        F.when(F.col("spans").isNull(), 0).otherwise(number(lambda s: s["holders"] > MAX_OWNERS_OF_LIVE))
         .cast("long").alias("n_copied"))
 
 
@@ -150,7 +153,8 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
         F.array_sort(F.transform(F.filter("spans", lambda s: s["private"]),
                                  lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end")))).alias("cuts"))
     cuts = sized_for_join(materialize(secret.where("size(cuts) > 0").distinct()))
-    text = F.col("text")
+    row = F.col("row")
+    text = row["text"]
 
     def cut(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
@@ -160,9 +164,10 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
 
     clean = F.aggregate("cuts", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("of_doc")) & (F.xxhash64(whole_text()) == F.col("of_text")), "left")
-    new = joined.withColumn("_clean", F.when(F.col("cuts").isNotNull(), clean))
-    swapped = {"text": F.coalesce("_clean", "text"),
-               "n_chars": F.when(F.col("_clean").isNotNull(), F.length("_clean")).otherwise(F.col("n_chars")).cast("long")
-               if "n_chars" in docs.columns else None}
-    return new.select(*[swapped[c].alias(c) if c in swapped else F.col(c) for c in docs.columns])
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))  # so that no column's name can clash
+    new = (packed.join(cuts, row["doc_id"].eqNullSafe(F.col("of_doc")) & (F.xxhash64(F.coalesce(text.cast("string"), F.lit(""))) == F.col("of_text")), "left")
+           .select("row", F.when(F.col("cuts").isNotNull(), clean).alias("clean")))
+    swapped = {"text": F.coalesce("clean", text)}
+    if "n_chars" in docs.columns:
+        swapped["n_chars"] = F.when(F.col("clean").isNotNull(), F.length("clean")).otherwise(row["n_chars"]).cast("long")
+    return new.select(*[swapped.get(c, row[c]).alias(c) for c in docs.columns])

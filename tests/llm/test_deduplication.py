@@ -171,6 +171,23 @@ def test_bare_occurrences_count_as_owners_and_may_touch_borders(spark):
     assert (rows[3].n_live, rows[3].n_copied, rows[4].spans) == (0, 1, "")
 
 
+def test_secrets_in_many_places_without_an_owner_are_not_live(spark):
+    # A credential made up for the test.
+    docs = _docs(spark, ["api_key=q1w2e3r4t5y6u7i8"] * 5).withColumn("source", F.lit(None).cast("string"))
+    assert [(r.n_live, r.n_copied) for r in secrets.secret_spans(docs).collect()] == [(0, 1)] * 5
+    assert [r.n_live for r in secrets.secret_spans(docs.where("doc_id = 0")).collect()] == [1]
+
+
+def test_further_columns_of_any_name_stay(spark):
+    from termweave.llm.language_id import keep_identified
+    from termweave.llm.near_dedup import drop_near_copies
+    names = ["cuts", "of_doc", "of_text", "clean", "row", "gone_id", "told", "_language"]
+    docs = _docs(spark, ["secret: correcthorse", "the plain text"]).select("*", *[F.lit(name).alias(name) for name in names])
+    for stage in (secrets.redact_secrets, drop_near_copies, keep_identified):
+        rows = stage(docs).collect()
+        assert len(rows) == 2 and all([r[name] for name in names] == names for r in rows)
+
+
 def test_secrets_of_few_owners_go_and_examples_stay(spark):
     # Credentials made up for the test.
     key, example = "q1w2e3r4t5y6u7i8", "z9x8c7v6b5n4m3a2"
