@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm.tables import read_table
+from termweave.llm.tables import batch_texts, read_table
 
 # Families by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -143,7 +143,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = TRAINING_
     ``rows_per_language`` rows of each language are used, all if there are
     fewer; the driver receives one fixed-size histogram for each of them.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    labelled = batch_texts(labelled).select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel.fit([], np.zeros((0, BUCKETS + 1), np.float32))

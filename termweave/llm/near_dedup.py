@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.connected import connected_components
-from termweave.llm.tables import in_parts, materialize, read_table, sized_for_join, whole_text
+from termweave.llm.tables import batch_texts, in_parts, materialize, read_table, sized_for_join, whole_text
 
 WORDS = 5
 # A pair at 85 % shares no band with probability (1 - 0.85^6)^32, about 3e-7; one at 80 % with 6e-5.
@@ -133,7 +133,7 @@ def shingle_signatures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), list_column(bands)],
                                              ["doc_id", "n_shingles", "set_id", "bands"])
 
-    return (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return (batch_texts(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
             .mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>"))
 
 
@@ -152,7 +152,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.binary()), list_column(sets),
                                               list_column([parities(s) for s in sets])], ["set_id", "shingles", "bits"])
 
-    return docs.select(whole_text().alias("text")).mapInArrow(collect, "set_id binary, shingles array<long>, bits array<long>")
+    return batch_texts(docs).select(whole_text().alias("text")).mapInArrow(collect, "set_id binary, shingles array<long>, bits array<long>")
 
 
 def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, similar_percent: int) -> DataFrame:

@@ -14,6 +14,9 @@ from termweave.session import checkpoint_dir
 
 # Up to this many 8-byte keys are broadcast (about 100 MB hashed); more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
+# Rows of whole texts that go to Python at once; Spark's usual 10,000 take tens of MB in the JVM and in each worker.
+TEXT_ROWS_PER_BATCH = 1_000
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +46,19 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
             yield batch.slice(at, rows)
 
 
+def batch_texts(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that sends rows to Python in small batches.
+
+    Lowers the session's setting, as rows leave only when a result is computed;
+    a lower one stays, and no result depends on it.
+    """
+    conf = docs.sparkSession.conf
+    rows = int(conf.get(ROWS_PER_BATCH))
+    if not 0 < rows <= TEXT_ROWS_PER_BATCH:
+        conf.set(ROWS_PER_BATCH, str(TEXT_ROWS_PER_BATCH))
+    return docs
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
