@@ -49,6 +49,22 @@ class PreTokenCounts(dict):
         return count
 
 
+def leaf_sums(values: list[int]) -> np.ndarray:
+    """The sums of runs of LEAF_PRE_TOKENS values."""
+    return np.add.reduceat(np.array(values, np.int64), np.arange(0, len(values), LEAF_PRE_TOKENS)) if values else np.zeros(0, np.int64)
+
+
+def tree_sums(leaves: np.ndarray) -> np.ndarray:
+    """The sums of all nodes over ``leaves``; the root is node 1."""
+    width = 1 << max(0, len(leaves) - 1).bit_length()
+    sums = np.zeros(2 * width, np.int64)
+    sums[width:width + len(leaves)] = leaves
+    while width > 1:
+        width //= 2
+        sums[width:2 * width] = sums[2 * width:4 * width].reshape(-1, 2).sum(axis=1)
+    return sums
+
+
 @dataclass
 class TokenTree:
     """Sums of characters and tokens; leaves are the second half of each array, node i covers 2i and 2i + 1."""
@@ -59,17 +75,7 @@ class TokenTree:
     @classmethod
     def build(cls, text: str, counts: PreTokenCounts) -> TokenTree:
         pieces = counts.cut.findall(text)
-        width = 1 << max(0, (len(pieces) - 1) // LEAF_PRE_TOKENS).bit_length()
-        tree = cls(np.zeros(2 * width, np.int64), np.zeros(2 * width, np.int64))
-        if pieces:
-            first = np.arange(0, len(pieces), LEAF_PRE_TOKENS)
-            for sums, values in ((tree.chars, map(len, pieces)), (tree.tokens, map(counts.__getitem__, pieces))):
-                sums[width:width + len(first)] = np.add.reduceat(np.fromiter(values, np.int64, len(pieces)), first)
-                while width > 1:
-                    width //= 2
-                    sums[width:2 * width] = sums[2 * width:4 * width].reshape(-1, 2).sum(axis=1)
-                width = len(sums) // 2
-        return tree
+        return cls(tree_sums(leaf_sums([len(p) for p in pieces])), tree_sums(leaf_sums([counts[p] for p in pieces])))
 
     def total(self) -> int:
         return int(self.tokens[1])
@@ -92,11 +98,19 @@ class TokenTree:
             self.tokens[leaf] += more[1]
             leaf //= 2
 
+    def split(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
+        """Put as many leaves as the pre-tokens need in place of ``first`` to ``last``, and balance the tree again."""
+        used = np.flatnonzero(self.chars[len(self.chars) // 2:]) + len(self.chars) // 2
+        before, after = used[used < first], used[used > last]
+        self.chars, self.tokens = (tree_sums(np.concatenate((sums[before], leaf_sums(new), sums[after])))
+                                   for sums, new in ((self.chars, chars), (self.tokens, tokens)))
+
     def edit(self, text: str, start: int, removed: int, inserted: str, counts: PreTokenCounts) -> tuple[str, int]:
         """Replace ``removed`` characters of ``text`` from ``start`` on; return the new text and the characters encoded.
 
         A pre-token depends on at most two characters after it, so cutting
-        starts at the leaf two characters before the edit.
+        starts at the leaf two characters before the edit. A leaf that has grown
+        to more than twice its usual pre-tokens is split.
         """
         start = min(max(0, start), len(text))
         stop = min(len(text), start + max(0, removed))
@@ -104,10 +118,11 @@ class TokenTree:
         leaf, begin = self.leaf_at(max(0, start - 2))
         last, shift = leaf, len(new) - len(text)
         boundary = begin + int(self.chars[leaf])  # in the old text
-        at, tokens = begin, 0
+        at, chars, tokens = begin, [], []
         for piece in counts.cut.finditer(new, begin):
             at = piece.end()
-            tokens += counts[piece[0]]
+            chars.append(len(piece[0]))
+            tokens.append(counts[piece[0]])
             while last + 1 < len(self.chars) and (boundary < stop or boundary + shift < at):
                 last += 1
                 boundary += int(self.chars[last])
@@ -115,7 +130,10 @@ class TokenTree:
                 break
         else:
             last, at = len(self.chars) - 1, len(new)
-        self.put(leaf, at - begin, tokens)
+        if len(chars) > 2 * LEAF_PRE_TOKENS:
+            self.split(leaf, last, chars, tokens)
+            return new, at - begin
+        self.put(leaf, at - begin, sum(tokens))
         for other in range(leaf + 1, last + 1):
             if self.chars[other]:
                 self.put(other, 0, 0)
@@ -130,7 +148,8 @@ def count_edited(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     beyond the text mean its end. Returns one row for each input row: doc_id,
     n_tokens, edited_tokens, edited_chars, encoded_chars (encoded again for the
     edits) and the sums of the leaves, leaf_chars and leaf_tokens, from which a
-    tree can be made again. A null text is an empty one; null edits are none.
+    tree can be made again. A null text is an empty one; null edits are none, and
+    nulls inside an edit mean 0 or nothing to insert.
     """
     kinds = ("doc_id long, n_tokens long, edited_tokens long, edited_chars long, encoded_chars long, "
              "leaf_chars array<long>, leaf_tokens array<long>")
@@ -144,7 +163,7 @@ def count_edited(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 tree, encoded = TokenTree.build(text, counts), 0
                 before = tree.total()
                 for edit in edits if edits is not None else ():
-                    text, again = tree.edit(text, edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "", counts)
+                    text, again = tree.edit(text, edit["start"], edit["removed"], edit["inserted"], counts)
                     encoded += again
                 leaves = slice(len(tree.chars) // 2, None)
                 used = np.flatnonzero(tree.chars[leaves])
@@ -153,4 +172,7 @@ def count_edited(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             frame = pd.DataFrame(rows, columns=[k.split()[0] for k in kinds.split(", ")])
             yield frame.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("edits").cast(EDITS)).mapInPandas(count, kinds)
+    edits = F.transform(F.col("edits").cast(EDITS), lambda e: F.struct(
+        F.coalesce(e["start"], F.lit(0)).alias("start"), F.coalesce(e["removed"], F.lit(0)).alias("removed"),
+        F.coalesce(e["inserted"], F.lit("")).alias("inserted")))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), edits.alias("edits")).mapInPandas(count, kinds)

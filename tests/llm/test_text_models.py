@@ -81,6 +81,36 @@ def test_edited_counts_equal_a_full_encoding():
             assert tree.total() == len(counts.encoding.encode_ordinary(text)) and tree.chars[1] == len(text)
 
 
+def test_a_letter_after_a_large_insert_encodes_its_surroundings_only():
+    counts, insert = token_counts.PreTokenCounts(token_counts.read_ranks()), "many more words, " * 7000
+    for text in ("", "short text", "some words of a text " * 500):
+        tree = token_counts.TokenTree.build(text, counts)
+        for start, new in ((len(text) // 2, insert), (len(text) + len(insert), "a"), (len(insert) // 2, "b"), (0, "c")):
+            text, encoded = tree.edit(text, start, 0, new, counts)
+            assert tree.total() == len(counts.encoding.encode_ordinary(text)) and tree.chars[1] == len(text)
+            assert encoded < len(new) + 3000
+        text, _ = tree.edit(text, 1, len(text), "", counts)
+        assert (text, tree.total(), tree.chars[1]) == ("c", 1, 1)
+
+
+def test_edited_counts_of_a_table(spark):
+    edit = [(2, 1, "new words "), (None, None, None), (900, 5, " end")]
+    rows = [(1, "a text of words", edit), (1, "a text of words", edit), (None, None, edit), (4, "x", None), (5, "", []), (6, "long " * 9000, edit)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, edits {token_counts.EDITS}").withColumn("n_tokens", F.lit("not a count"))
+    encode = token_counts.PreTokenCounts(token_counts.read_ranks()).encoding.encode_ordinary
+    expected = []
+    for doc_id, text, edits in rows:
+        new = text = text or ""
+        for start, removed, inserted in edits or []:
+            start = min(start or 0, len(new))
+            new = new[:start] + (inserted or "") + new[start + (removed or 0):]
+        expected.append((doc_id, len(encode(text)), len(encode(new)), len(new)))
+    found = token_counts.count_edited(docs, token_counts.read_ranks()).collect()
+    assert sorted(map(str, expected)) == sorted(str(tuple(r)[:4]) for r in found)
+    assert all(sum(r.leaf_tokens) == r.edited_tokens and sum(r.leaf_chars) == r.edited_chars for r in found)
+    assert token_counts.count_edited(docs.limit(0), token_counts.read_ranks()).count() == 0
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rng = random.Random(2)
     words = [f"w{k}" for k in range(2000)]
