@@ -8,12 +8,18 @@ holds them; ``distinct_records`` keeps one of each.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.schemas import RECORD_LOG
 
 RECORD_KEY = ["topic", "partition", "offset"]
+# Up to this many repeated keys are broadcast (about 10 MB).
+MAX_REPEATED_KEYS = 100_000
 
 
 def read_record_log(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
@@ -48,11 +54,33 @@ def read_record_stream(spark: SparkSession, path: str | None = None, fmt: str =
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record: copies sharing (topic, partition, offset) collapse.
 
-    Planned as a partial (map-side) plus final aggregation on the record key,
-    so even a very large group of copies reaches its reducer as at most one row
-    per map task.
+    A stored Parquet log is first searched for repeated keys, when this is
+    called, in a pass over the key columns alone. Its rows are then kept or
+    dropped where they are, so no text is shuffled. Streams, other sources and
+    logs with very many repeated keys take an aggregation on the key instead,
+    which sends at most one row of each key and map task.
     """
-    return log.dropDuplicates(RECORD_KEY)
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    try:
+        placed = None if log.isStreaming else log.select("*", place)
+    except AnalysisException:  # rows that don't come straight from Parquet files
+        placed = None
+    if placed is None:
+        return log.dropDuplicates(RECORD_KEY)
+    repeated = (log.groupBy(RECORD_KEY).count().where("count > 1").select(RECORD_KEY)
+                .limit(MAX_REPEATED_KEYS + 1).toArrow())
+    if not len(repeated):
+        return log
+    if len(repeated) > MAX_REPEATED_KEYS:
+        return log.dropDuplicates(RECORD_KEY)
+    same = reduce(and_, [F.col(name).eqNullSafe(F.col(f"same_{name}")) for name in RECORD_KEY])
+    renamed = [f"same_{name}" for name in RECORD_KEY]
+    copied = log.sparkSession.createDataFrame(repeated).toDF(*renamed)
+    first = (placed.select(*RECORD_KEY, "place").join(F.broadcast(copied), same)
+             .groupBy(renamed).agg(F.min("place").alias("first")))
+    return (placed.join(F.broadcast(first), same, "left")
+            .where(F.col("first").isNull() | (F.col("first") == F.col("place")))
+            .select(log.columns))
 
 
 def write_record_log(records: DataFrame, path: str | None = None, fmt: str = "parquet",

@@ -1,0 +1,49 @@
+"""Copies of log records are dropped without moving the texts of other records."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+
+from termweave.schemas import RECORD_LOG
+from termweave.sources import logs
+from tests.test_plans import plan_text
+
+KEYS = [("a", 0, 1), ("a", 0, 2), ("a", 1, 1), ("b", 0, 1), (None, 0, 1), ("a", None, None)]
+
+
+@pytest.fixture()
+def stored_log(spark, scratch):
+    """Returns a function that stores records of the given keys in several files and reads them as a log."""
+    def store(keys):
+        rows = [(None, f"{key}".encode(), *key, None, 0) for key in keys]
+        spark.createDataFrame(rows, RECORD_LOG).repartition(3).write.parquet(f"{scratch}/log")
+        return logs.read_record_log(spark, f"{scratch}/log")
+    return store
+
+
+def keys_of(log) -> list[str]:
+    return sorted(str((r.topic, r.partition, r.offset)) for r in log.collect())
+
+
+def test_one_copy_of_each_record_stays(stored_log):
+    log = stored_log(KEYS + KEYS[:1] * 40 + KEYS[3:])
+    single = logs.distinct_records(log)
+    assert single.columns == log.columns and keys_of(single) == sorted(map(str, KEYS))
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(single))
+    assert exchanged and not any("value#" in columns for columns in exchanged)
+
+
+def test_a_log_without_copies_is_read_as_it_is(stored_log):
+    single = logs.distinct_records(stored_log(KEYS))
+    assert keys_of(single) == sorted(map(str, KEYS)) and "Exchange" not in plan_text(single)
+
+
+def test_very_many_repeated_keys_and_other_sources_are_grouped(spark, stored_log, monkeypatch):
+    log = stored_log(KEYS * 3)
+    monkeypatch.setattr(logs, "MAX_REPEATED_KEYS", 2)
+    assert keys_of(logs.distinct_records(log)) == sorted(map(str, KEYS))
+    in_memory = spark.createDataFrame(log.collect(), RECORD_LOG)
+    assert keys_of(logs.distinct_records(in_memory)) == sorted(map(str, KEYS))
+    assert logs.distinct_records(log.limit(0)).count() == 0
