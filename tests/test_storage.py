@@ -106,3 +106,15 @@ def test_jobs_on_empty_logs_give_no_rows(spark, scratch):
     for job in (maintenance.merge_new_load, maintenance.index_latest_versions, results.changed_totals_between, results.indexing_delays):
         assert job(spark, scratch).count() == 0
     assert IX.stream_postings(spark, f"{scratch}/none").count() == IX.published_totals(spark, f"{scratch}/none").count() == 0
+
+
+def test_named_parts_are_read_without_the_others(spark, scratch, monkeypatch):
+    folder = f"{scratch}/parts"
+    for part in range(4):
+        stored.write_once(spark, spark.range(part, part + 1), folder, part, "batch_id")
+    opened, read = [], stored._read_text
+    monkeypatch.setattr(stored, "_read_text", lambda session, path: opened.append(path) or read(session, path))
+    assert [r.id for r in stored.read_committed(spark, folder, parts=[2]).collect()] == [2]
+    assert len(opened) == 1
+    with pytest.raises(FileNotFoundError):
+        stored.read_committed(spark, folder, "id bigint", parts=[9])
