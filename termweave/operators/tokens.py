@@ -70,9 +70,11 @@ def with_word_counts(documents: DataFrame, stop_words, key: list[str],
 
 
 def flagged_postings(documents: DataFrame, stop_words, keep: list[str],
-                     content: str = "content") -> DataFrame:
+                     content: str = "content", tasks: int | None = None) -> DataFrame:
     """Counts per (``keep``, word) over all ASCII words, with ``stop`` marking stop words.
 
+    With ``tasks``, occurrences are dealt to that many tasks before they are counted.
+
     One tokenization feeds every statistic that needs counts both before and
     after stop-word removal; downstream aggregates share its shuffle.
     """
@@ -85,4 +87,6 @@ def flagged_postings(documents: DataFrame, stop_words, keep: list[str],
     else:
         marks = stop_words.select("word").distinct().withColumn("stop", F.lit(True))
         flagged = runs.join(marks, "word", "left").withColumn("stop", F.coalesce("stop", F.lit(False)))
+    if tasks is not None:
+        flagged = flagged.repartition(tasks, "word", *keep)
     return flagged.groupBy(*keep, "word", "stop").agg(F.count(F.lit(1)).alias("count"))
