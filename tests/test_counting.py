@@ -8,6 +8,7 @@ import json
 import pytest
 
 from termweave.operators import documents
+from termweave.operators.encoding import encode_index_record_chunks
 from termweave.plans import corpus
 from termweave.schemas import RECORD_LOG
 
@@ -36,3 +37,21 @@ def test_tasks_follow_the_size_of_the_log(spark, log_dir, monkeypatch):
     # The words of the document sent often are not all counted by one task.
     places = postings.rdd.glom().map(lambda part: {r.word for r in part if r.name == "often.txt"}).collect()
     assert sum(bool(words) for words in places) > 1
+
+
+def _postings(spark, read=None):
+    """Made-up postings of three words; ``read`` counts how often their rows are computed."""
+    def rows(batches):
+        for batch in batches:
+            if read is not None:
+                read.add(batch.num_rows)
+            yield batch
+    postings = spark.range(90).selectExpr("concat('w', id % 3) AS word", "'f' AS folder", "cast(id AS string) AS name", "id AS count")
+    return postings.mapInArrow(rows, postings.schema)
+
+
+def test_lists_cut_into_records_read_their_postings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    records = encode_index_record_chunks(_postings(spark, read), max_bytes=300).collect()
+    assert len(records) > 3
+    assert read.value == 90
