@@ -61,15 +61,17 @@ def inverted_index(postings: DataFrame, hot_entries: int = HOT_LIST_ENTRIES,
     postings stay the stored and served form; ``chunked_index_records``
     publishes long lists without building one row per word.
     """
-    from termweave.operators.ranking import number_rows
-    from termweave.session import checkpoint_dir
-    checkpoint_dir(postings.sparkSession)
+    from termweave.operators.ranking import number_rows, sorting_tasks
+    from termweave.sources.stored import keep
     # Materialized once: the list sizes are measured and the lists built from it.
-    postings = postings.checkpoint(eager=True)
+    postings = keep(postings, "postings")
     entry = F.struct("folder", "name", "count")
     sizes = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     hot = sizes.where(F.col("n") > F.lit(int(hot_entries))).select("word")
     found = hot.limit(MAX_INLINE_HOT_WORDS + 1).collect()
+    tasks = sorting_tasks(postings)
+    if tasks > int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        postings = postings.repartition(tasks, "word")
     if not found:
         return postings.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("documents"))
     if len(found) <= MAX_INLINE_HOT_WORDS:

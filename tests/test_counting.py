@@ -7,8 +7,9 @@ import json
 
 import pytest
 
-from termweave.operators import documents
+from termweave.operators import documents, ranking
 from termweave.operators.encoding import encode_index_record_chunks
+from termweave.operators.postings import inverted_index
 from termweave.plans import corpus
 from termweave.schemas import RECORD_LOG
 
@@ -55,3 +56,11 @@ def test_lists_cut_into_records_read_their_postings_once(spark):
     records = encode_index_record_chunks(_postings(spark, read), max_bytes=300).collect()
     assert len(records) > 3
     assert read.value == 90
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 5)
+    assert ranking.sorting_tasks(_postings(spark)) == 18
+    lists = inverted_index(_postings(spark))
+    assert lists.rdd.getNumPartitions() == 18
+    assert {r.word: len(r.documents) for r in lists.collect()} == {"w0": 30, "w1": 30, "w2": 30}
