@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from termweave.operators import documents, ranking
+from termweave.operators import documents, ranking, stored_index
 from termweave.operators.encoding import encode_index_record_chunks
 from termweave.operators.postings import inverted_index
 from termweave.plans import corpus
@@ -64,3 +64,9 @@ def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
     lists = inverted_index(_postings(spark))
     assert lists.rdd.getNumPartitions() == 18
     assert {r.word: len(r.documents) for r in lists.collect()} == {"w0": 30, "w1": 30, "w2": 30}
+
+
+def test_stored_postings_are_sorted_by_as_many_tasks_as_asked(spark, scratch):
+    stored_index.replace_postings(spark, _postings(spark), scratch, tasks=20)
+    kept = stored_index.read_postings(spark, scratch)
+    assert len(kept.inputFiles()) > 8 and kept.count() == 90
