@@ -9,7 +9,7 @@ import pytest
 
 from termweave.operators import documents, ranking, stored_index
 from termweave.operators.encoding import encode_index_record_chunks
-from termweave.operators.postings import inverted_index
+from termweave.operators.postings import inverted_index, stored_inverted_index
 from termweave.plans import corpus
 from termweave.schemas import RECORD_LOG
 
@@ -70,3 +70,14 @@ def test_stored_postings_are_sorted_by_as_many_tasks_as_asked(spark, scratch):
     stored_index.replace_postings(spark, _postings(spark), scratch, tasks=20)
     kept = stored_index.read_postings(spark, scratch)
     assert len(kept.inputFiles()) > 8 and kept.count() == 90
+
+
+def test_lists_of_stored_postings_are_shuffled_once(spark):
+    # Made-up postings whose counts are spread over two rows each.
+    parts = _postings(spark).unionByName(_postings(spark))
+    lists = stored_inverted_index(parts)
+    assert lists._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {r.word: [(d["name"], d["count"]) for d in r.documents] for r in lists.collect()}
+    assert found == {f"w{w}": sorted((str(i), 2 * i) for i in range(w, 90, 3)) for w in range(3)}
+    chunked = {r.word: [(d["name"], d["count"]) for d in r.documents] for r in stored_inverted_index(parts, hot_entries=10).collect()}
+    assert chunked == found
